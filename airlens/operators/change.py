@@ -102,6 +102,70 @@ def rank_change(scored: DataFrame, key: str, direction: str = WORSE) -> DataFram
     )
 
 
+def daily_sums(scored: DataFrame, key: str) -> DataFrame:
+    """Additive daily totals per ``(key, date)``, NULL key and date included.
+
+    ``_sum`` and ``n_scored`` total the non-NULL AQI, ``n_readings`` the
+    rows.  Totals combine by addition, so tables kept up to date by streams
+    can recompute or merge them group by group.
+    """
+    return scored.groupBy(key, "date").agg(
+        F.sum("aqi").alias("_sum"),
+        F.count("aqi").alias("n_scored"),
+        F.count(F.lit(1)).alias("n_readings"),
+    )
+
+
+def daily_mean_from_sums(sums: DataFrame, key: str) -> DataFrame:
+    """:func:`daily_mean_aqi` from :func:`daily_sums` rows."""
+    return sums.filter(F.col(key).isNotNull() & F.col("date").isNotNull() & (F.col("n_readings") > 0)).select(
+        key,
+        "date",
+        hundredths_to_double(half_up_hundredths_of_mean(F.col("_sum"), F.col("n_scored"))).alias("avg_aqi"),
+        F.col("n_readings").cast("bigint").alias("n_readings"),
+        F.col("n_scored").cast("bigint").alias("n_scored"),
+    )
+
+
+def rank_change_from_sums(sums: DataFrame, key: str, direction: str = WORSE) -> DataFrame:
+    """:func:`rank_change` from :func:`daily_sums` rows of all keys.
+
+    ``current_day`` is the latest date of any row, NULL keys included, as
+    when ranking from the readings themselves.
+    """
+    current = sums.filter(F.col("n_readings") > 0).select(F.max("date")).scalar()
+    previous = F.date_sub(current, 1)
+    on_prev, on_cur = F.col("date") == previous, F.col("date") == current
+    per_key = (
+        sums.filter(F.col(key).isNotNull() & (on_prev | on_cur))
+        .groupBy(key)
+        .agg(
+            F.sum(F.when(on_prev, F.col("n_readings"))).alias("_prev_rows"),
+            F.sum(F.when(on_cur, F.col("n_readings"))).alias("_cur_rows"),
+            F.sum(F.when(on_prev, F.col("_sum"))).alias("_prev_sum"),
+            F.sum(F.when(on_prev, F.col("n_scored"))).alias("_prev_n"),
+            F.sum(F.when(on_cur, F.col("_sum"))).alias("_cur_sum"),
+            F.sum(F.when(on_cur, F.col("n_scored"))).alias("_cur_n"),
+        )
+        .filter((F.col("_prev_rows") > 0) & (F.col("_cur_rows") > 0))
+        .withColumn("_prev_h", half_up_hundredths_of_mean(F.col("_prev_sum"), F.col("_prev_n")))
+        .withColumn("_cur_h", half_up_hundredths_of_mean(F.col("_cur_sum"), F.col("_cur_n")))
+    )
+    delta = F.col("_cur_h") - F.col("_prev_h")
+    if direction == CLEANER:
+        delta = -delta
+    order = Window.orderBy(F.col("_delta_h").desc_nulls_last(), F.col(key).asc_nulls_last())
+    return per_key.withColumn("_delta_h", delta).select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        key,
+        previous.alias("previous_day"),
+        current.alias("current_day"),
+        hundredths_to_double(F.col("_prev_h")).alias("previous_avg_aqi"),
+        hundredths_to_double(F.col("_cur_h")).alias("current_avg_aqi"),
+        hundredths_to_double(F.col("_delta_h")).alias("improvement"),
+    )
+
+
 def upper_inclusive_scores(raw: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
     """Every raw row scored on the cross-check's gap-free 0-10 scale.
 

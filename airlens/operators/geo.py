@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from airlens.session import shared_dir
+
 FIT_PARTITIONS = 16
 EARTH_RADIUS_KM = 6371.0
 
@@ -181,6 +183,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     the shared folder so lineage stays short and a lost executor only
     repeats one round.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
     e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     e = e.checkpoint()

@@ -220,3 +220,7 @@ SELECT id, file_name, sensor_id, 'repeat' FROM valid WHERE copy_rank > 1
 UNION ALL
 SELECT id, file_name, sensor_id, 'superseded' FROM ranked WHERE day_rank > 1
 """
+
+ARCHIVE_RAW_SQL = """
+SELECT id, sampling_rate, timestamp, location, sensor, sensordatavalues, file_name FROM snapshot_records
+"""

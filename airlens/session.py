@@ -7,6 +7,7 @@ under a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,17 +36,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from the running session: the checkpoint folder set on the context,
-    else the ``spark.checkpoint.dir`` setting.
+    else the ``spark.checkpoint.dir`` setting.  Only a local-mode session
+    (one machine, so a local folder is shared by all its executor threads)
+    that names neither gets a fresh folder of its own; on a cluster the
+    setting is required.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
-    return folder.rstrip("/")
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="airlens-"))
+        return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError(
+        "No shared folder: set spark.checkpoint.dir to a folder every executor can reach"
+    )
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
