@@ -135,10 +135,20 @@ def rank_change_from_sums(sums: DataFrame, key: str, direction: str = WORSE) ->
     """
     current = sums.filter(F.col("n_readings") > 0).select(F.max("date")).scalar()
     previous = F.date_sub(current, 1)
-    on_prev, on_cur = F.col("date") == previous, F.col("date") == current
+    # The day flags are plain columns before the aggregate: aggregate
+    # arguments may not hold a subquery whose plan Spark cannot prove
+    # deterministic (model predictions, for example).
+    marked = sums.select(
+        key,
+        "_sum",
+        "n_scored",
+        "n_readings",
+        (F.col("date") == previous).alias("_on_prev"),
+        (F.col("date") == current).alias("_on_cur"),
+    ).filter(F.col(key).isNotNull() & (F.col("_on_prev") | F.col("_on_cur")))
+    on_prev, on_cur = F.col("_on_prev"), F.col("_on_cur")
     per_key = (
-        sums.filter(F.col(key).isNotNull() & (on_prev | on_cur))
-        .groupBy(key)
+        marked.groupBy(key)
         .agg(
             F.sum(F.when(on_prev, F.col("n_readings"))).alias("_prev_rows"),
             F.sum(F.when(on_cur, F.col("n_readings"))).alias("_cur_rows"),

@@ -15,6 +15,7 @@ checkpointed.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -24,7 +25,6 @@ from pyspark.storagelevel import StorageLevel
 
 from airlens.session import shared_dir
 
-FIT_PARTITIONS = 16
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -42,36 +42,79 @@ def weighted_points(df: DataFrame, lat: str = "latitude", lon: str = "longitude"
     )
 
 
-def _features(points: DataFrame) -> DataFrame:
-    assembler = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
-    ordered = points.repartition(FIT_PARTITIONS, "latitude", "longitude").sortWithinPartitions(
-        "latitude", "longitude"
-    )
-    return assembler.transform(ordered)
+POINTS_PER_FIT_PARTITION = 200_000
+MAX_FIT_PARTITIONS = 512
+
+
+class FitPoints:
+    """Weighted points prepared once for any number of K-means fits.
+
+    The points are hash-partitioned to a count derived from their number
+    (about 200k points per partition) and sorted within partitions, so a
+    fit does not depend on how the input was split, then persisted.  Use as
+    a context manager to release them.
+    """
+
+    def __init__(self, points: DataFrame) -> None:
+        counted = points.persist(StorageLevel.MEMORY_AND_DISK)
+        n = counted.count()
+        parts = max(1, min(MAX_FIT_PARTITIONS, math.ceil(n / POINTS_PER_FIT_PARTITION)))
+        assembler = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
+        ordered = counted.repartition(parts, "latitude", "longitude").sortWithinPartitions("latitude", "longitude")
+        self.features = assembler.transform(ordered).persist(StorageLevel.MEMORY_AND_DISK)
+        self.features.count()
+        counted.unpersist()
+        self.n_points = n
+
+    def fit(self, k: int, seed: int) -> KMeansModel:
+        """Fit K-means (Euclidean in raw degrees) with ``k`` and ``seed``."""
+        km = KMeans(k=k, seed=seed, featuresCol="features", weightCol="weight", predictionCol="cluster")
+        return km.fit(self.features)
+
+    def fit_many(self, ks: list[int], seed: int, parallel: int = 8) -> dict[int, KMeansModel]:
+        """Fit one model per ``k``; the fits are independent Spark jobs.
+
+        They are submitted from a small thread pool so their many short jobs
+        overlap and keep the cluster busy; each fit's result does not depend
+        on the others or on the order.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ks)))) as pool:
+            models = list(pool.map(lambda k: self.fit(k, seed), ks))
+        return dict(zip(ks, models))
+
+    def close(self) -> None:
+        self.features.unpersist()
+
+    def __enter__(self) -> "FitPoints":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int) -> KMeansModel:
     """Fit K-means on weighted points (Euclidean in raw degrees)."""
-    km = KMeans(k=k, seed=seed, featuresCol="features", weightCol="weight", predictionCol="cluster")
-    return km.fit(_features(points))
+    with FitPoints(points) as prepared:
+        return prepared.fit(k, seed)
 
 
 def assign_clusters(
-    df: DataFrame, model: KMeansModel, label: str, lat: str = "latitude", lon: str = "longitude"
+    df: DataFrame, models: dict[str, KMeansModel], lat: str = "latitude", lon: str = "longitude"
 ) -> DataFrame:
-    """Add the nearest-centre label of each row; NULL coordinates get NULL.
+    """Add one nearest-centre label column per model; NULL coordinates get NULL.
 
-    Labels are computed for the distinct points and joined back, so the
-    model is applied once per point, not once per reading.
+    ``models`` maps label names to fitted models.  Labels are computed once
+    per distinct point and joined back, so the models run per point, not
+    per reading, and the input is joined only once.
     """
     pts = df.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude")).filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).distinct()
-    assembler = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
-    labels = (
-        model.setPredictionCol(label)
-        .transform(assembler.transform(pts))
-        .select(F.col("latitude").alias(lat), F.col("longitude").alias(lon), F.col(label).cast("int"))
+    labels = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
+    for label, model in models.items():
+        labels = model.copy().setPredictionCol(label).transform(labels)
+    labels = labels.select(
+        F.col("latitude").alias(lat), F.col("longitude").alias(lon), *[F.col(n).cast("int").alias(n) for n in models]
     )
     return df.join(labels, on=[lat, lon], how="left")
 
@@ -79,12 +122,13 @@ def assign_clusters(
 def geo_kmeans(df: DataFrame, k: int, seed: int, label: str = "cluster_id") -> DataFrame:
     """One K-means label per row of ``df`` from a fit on its coordinates."""
     model = fit_kmeans(weighted_points(df), k, seed)
-    return assign_clusters(df, model, label)
+    return assign_clusters(df, {label: model})
 
 
-def sweep_costs(spark: SparkSession, points: DataFrame, ks: range, seed: int) -> DataFrame:
-    """``(k, wcss)``: training cost of one fit per ``k`` on weighted points."""
-    rows = [(k, float(fit_kmeans(points, k, seed).summary.trainingCost)) for k in ks]
+def sweep_costs(spark: SparkSession, prepared: FitPoints, ks: range, seed: int) -> DataFrame:
+    """``(k, wcss)``: training cost of one fit per ``k`` on prepared points."""
+    models = prepared.fit_many(list(ks), seed)
+    rows = [(k, float(models[k].summary.trainingCost)) for k in ks]
     return spark.createDataFrame(rows, "k INT, wcss DOUBLE")
 
 
@@ -93,14 +137,11 @@ def wcss_sweep(
 ) -> DataFrame:
     """Training cost (within-cluster sum of squares) of one fit per ``k``.
 
-    The weighted points are computed once and persisted for all fits; the
-    costs equal those of fitting one point per row.
+    The weighted points are prepared once for all fits; the costs equal
+    those of fitting one point per row.
     """
-    points = weighted_points(df).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return sweep_costs(spark, points, ks, seed)
-    finally:
-        points.unpersist()
+    with FitPoints(weighted_points(df)) as prepared:
+        return sweep_costs(spark, prepared, ks, seed)
 
 
 def elbow_k(curve: DataFrame, group: list[str] | None = None) -> DataFrame:
@@ -205,15 +246,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         small = small.filter(F.col("src") != F.col("dst"))
         small = small.unionByName(small.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
         small = small.checkpoint()
-        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
+        diff = (
+            small.withColumn("_new", F.lit(True))
+            .join(e.withColumn("_old", F.lit(True)), on=["src", "dst"], how="full_outer")
+            .filter(F.col("_new").isNull() | F.col("_old").isNull())
+        )
+        changed = diff.limit(1).count()
         e = small
         if changed == 0:
             break
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    smallest = e.groupBy("src").agg(F.min("dst").alias("m"))
-    return (
-        nodes.join(smallest, nodes["node"] == smallest["src"], "left")
-        .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("component"))
+    # ``e`` is symmetric, so every node of an edge appears as ``src``.
+    return e.groupBy("src").agg(F.min("dst").alias("m")).select(
+        F.col("src").alias("node"), F.least(F.col("src"), F.col("m")).alias("component")
     )
 
 
@@ -231,15 +275,18 @@ def density_clusters(points: DataFrame, eps: float = 5.0) -> DataFrame:
     """
     side = eps / math.sqrt(2.0)
     reach = math.ceil(eps / side)  # neighbouring cells that can hold a neighbour
+    shared_dir(points.sparkSession)
     pts = points.select("latitude", "longitude").filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).distinct()
+    # Stored once: the cells feed the pair join, the cell sizes and the
+    # final labels, and the component loop runs several jobs over them.
     celled = pts.select(
         "latitude",
         "longitude",
         F.floor(F.col("latitude") / side).cast("long").alias("cy"),
         F.floor(F.col("longitude") / side).cast("long").alias("cx"),
-    )
+    ).checkpoint()
     cell_id = F.struct("cy", "cx")
     offsets = F.explode(
         F.array(

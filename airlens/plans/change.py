@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators import change as ops
 from airlens.plans.readings import load_countries, scored_readings_frame
-from airlens.session import new_run_dir
+from airlens.session import new_run_dir, shared_dir
 from airlens.sources.sinks import write_csv
 from airlens.sources.tables import read_history
 
@@ -26,13 +26,25 @@ def _ranking_schema(key: str, key_type: str) -> str:
     )
 
 
+def ranked_by_change(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Day-over-day ranking by ``key`` from checkpointed daily totals.
+
+    The daily totals per ``(key, date)`` are small; checkpointing them runs
+    the cleaning once, and the latest date and both days' means then come
+    from the stored totals.
+    """
+    shared_dir(spark)
+    sums = ops.daily_sums(scored_readings_frame(spark, folder), key).checkpoint()
+    return ops.rank_change_from_sums(sums, key)
+
+
 def country_change(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Countries ranked by day-over-day AQI change, written as CSV.
 
     Positive change means the AQI rose, so rank 1 got dirtiest.  Returns
     the written ranking read back.
     """
-    ranking = ops.rank_change(scored_readings_frame(spark, folder), "country_name")
+    ranking = ranked_by_change(spark, folder, "country_name")
     path = out_dir or new_run_dir(spark, "country_change")
     write_csv(ranking.coalesce(1), path)
     return (
@@ -45,12 +57,12 @@ def country_change(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 def sensor_change(spark: SparkSession, folder: str) -> DataFrame:
     """Sensors ranked by day-over-day AQI change."""
-    return ops.rank_change(scored_readings_frame(spark, folder), "sensor_id")
+    return ranked_by_change(spark, folder, "sensor_id")
 
 
 def subregion_change(spark: SparkSession, folder: str) -> DataFrame:
     """Sub-regions ranked by day-over-day change of their mean AQI."""
-    return ops.rank_change(scored_readings_frame(spark, folder), "sub_region")
+    return ranked_by_change(spark, folder, "sub_region")
 
 
 def daily_mean_aqi(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,9 +25,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than cores.
+
+    Parsing the nested records is the costly per-row step.  A large history
+    has many more file splits than cores and is left as it is; a table of a
+    few big row groups would otherwise be parsed by a few tasks.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history of snapshot records, one row per array element of a file."""
-    return read_table(spark, folder, SNAPSHOT_RECORDS).select(*HISTORY_COLUMNS)
+    return spread_small_scan(spark, read_table(spark, folder, SNAPSHOT_RECORDS).select(*HISTORY_COLUMNS))
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
