@@ -131,10 +131,10 @@ def test_kmeans_labels_are_nearest_centres(spark):
     )
     model = geo.fit_kmeans(geo.weighted_points(pts), 3, 7)
     centres = model.clusterCenters()
-    for r in geo.assign_clusters(pts, model, "c").collect():
+    for r in geo.assign_clusters(pts, {"c": model}).collect():
         dists = [(r["latitude"] - c[0]) ** 2 + (r["longitude"] - c[1]) ** 2 for c in centres]
         assert r["c"] == int(np.argmin(dists))
-    groups = geo.assign_clusters(pts, model, "c").groupBy("c").count().collect()
+    groups = geo.assign_clusters(pts, {"c": model}).groupBy("c").count().collect()
     assert sorted(g["count"] for g in groups) == [6, 6, 6]
 
 
