@@ -1,0 +1,57 @@
+"""Per-sensor streak state for ``applyInPandasWithState``.
+
+Self-contained (standard library and pandas only) because it runs inside
+the Python workers.  The state of a sensor holds one reading per day, the
+latest (ties to the higher id), as JSON ``[date, ts, id, good]``; every
+update re-derives the sensor's current and longest good-air run in reading
+order (NULL time first, then id).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+
+STREAK_STATE = "days string"
+STREAK_OUTPUT = "sensor_id long, current_streak long, max_streak long"
+_LOWEST_ID = -(2**63)
+
+
+def order_key(entry: list) -> tuple:
+    """Reading order: NULL time first, then time, then id (NULL id lowest)."""
+    _, ts, rid, _ = entry
+    return (ts is not None, ts or "", rid if rid is not None else _LOWEST_ID)
+
+
+def streaks(entries: list[list]) -> tuple[int, int]:
+    """(current, longest) run of good entries in reading order."""
+    run = best = 0
+    for entry in sorted(entries, key=order_key):
+        run = run + 1 if entry[3] == 1 else 0
+        best = max(best, run)
+    return run, best
+
+
+def update_sensor_streaks(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Merge a sensor's new readings into its day table and emit its streaks."""
+    days: dict = {}
+    if state.exists:
+        for entry in json.loads(state.get[0]):
+            days[entry[0]] = entry
+    for pdf in batches:
+        for date, ts, rid, good in zip(pdf["date"], pdf["ts"], pdf["id"], pdf["good"]):
+            day = None if pd.isna(date) else str(date)
+            entry = [
+                day,
+                None if pd.isna(ts) else pd.Timestamp(ts).isoformat(),
+                None if pd.isna(rid) else int(rid),
+                int(good),
+            ]
+            if day not in days or order_key(entry) > order_key(days[day]):
+                days[day] = entry
+    ordered = sorted(days.values(), key=order_key)
+    current, longest = streaks(ordered)
+    state.update((json.dumps(ordered),))
+    yield pd.DataFrame({"sensor_id": [key[0]], "current_streak": [current], "max_streak": [longest]})
