@@ -127,11 +127,42 @@ def daily_mean_from_sums(sums: DataFrame, key: str) -> DataFrame:
     )
 
 
-def rank_change_from_sums(sums: DataFrame, key: str, direction: str = WORSE) -> DataFrame:
+def row_number_over(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number the rows 1..n in ``order`` without gathering them in one task.
+
+    The rows are range-partitioned and sorted by ``order``, then
+    checkpointed so the partitions and their order are fixed.  Each row's
+    number is its position in its partition plus the row count of all
+    earlier partitions; those counts are one row per partition, so the
+    table broadcast to add them is bounded by the partition count.
+    """
+    from airlens.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint()
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    )
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        tagged.join(F.broadcast(offsets), on="_pid")
+        .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+        .drop("_pid", "_pos", "_offset")
+    )
+
+
+def rank_change_from_sums(
+    sums: DataFrame, key: str, direction: str = WORSE, bounded_keys: bool = True
+) -> DataFrame:
     """:func:`rank_change` from :func:`daily_sums` rows of all keys.
 
     ``current_day`` is the latest date of any row, NULL keys included, as
-    when ranking from the readings themselves.
+    when ranking from the readings themselves.  With ``bounded_keys`` (the
+    keys come from a small dimension such as countries or clusters) the
+    ranking is one window over one row per key; otherwise the rows are
+    numbered with :func:`row_number_over`, which scales with the key count.
     """
     current = sums.filter(F.col("n_readings") > 0).select(F.max("date")).scalar()
     previous = F.date_sub(current, 1)
@@ -164,9 +195,14 @@ def rank_change_from_sums(sums: DataFrame, key: str, direction: str = WORSE) ->
     delta = F.col("_cur_h") - F.col("_prev_h")
     if direction == CLEANER:
         delta = -delta
-    order = Window.orderBy(F.col("_delta_h").desc_nulls_last(), F.col(key).asc_nulls_last())
-    return per_key.withColumn("_delta_h", delta).select(
-        F.row_number().over(order).cast("int").alias("rank"),
+    order = [F.col("_delta_h").desc_nulls_last(), F.col(key).asc_nulls_last()]
+    deltas = per_key.withColumn("_delta_h", delta)
+    if bounded_keys:
+        ranked = deltas.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    else:
+        ranked = row_number_over(deltas, order)
+    return ranked.select(
+        "rank",
         key,
         previous.alias("previous_day"),
         current.alias("current_day"),

@@ -26,7 +26,7 @@ def _ranking_schema(key: str, key_type: str) -> str:
     )
 
 
-def ranked_by_change(spark: SparkSession, folder: str, key: str) -> DataFrame:
+def ranked_by_change(spark: SparkSession, folder: str, key: str, bounded_keys: bool = True) -> DataFrame:
     """Day-over-day ranking by ``key`` from checkpointed daily totals.
 
     The daily totals per ``(key, date)`` are small; checkpointing them runs
@@ -35,7 +35,7 @@ def ranked_by_change(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """
     shared_dir(spark)
     sums = ops.daily_sums(scored_readings_frame(spark, folder), key).checkpoint()
-    return ops.rank_change_from_sums(sums, key)
+    return ops.rank_change_from_sums(sums, key, bounded_keys=bounded_keys)
 
 
 def country_change(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -56,8 +56,12 @@ def country_change(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def sensor_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Sensors ranked by day-over-day AQI change."""
-    return ranked_by_change(spark, folder, "sensor_id")
+    """Sensors ranked by day-over-day AQI change.
+
+    Sensors are not a bounded dimension, so the ranking is numbered across
+    partitions instead of in one window.
+    """
+    return ranked_by_change(spark, folder, "sensor_id", bounded_keys=False)
 
 
 def subregion_change(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,3 +96,15 @@ def test_quantiles_within_rank_tolerance(spark, sf_dir):
             target = int(np.ceil(q * len(vals)))
             ranks = np.nonzero(vals == v)[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - target)) <= 0.01 * len(vals) + 1e-9
+
+
+def test_distributed_row_number_equals_a_sort(spark):
+    from airlens.operators.change import row_number_over
+
+    rng = random.Random(3)
+    rows = [(i, rng.choice([None, rng.randint(-50, 50)])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(9)
+    got = row_number_over(df, [F.col("v").desc_nulls_last(), F.col("k").asc()]).collect()
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert [r["k"] for r in sorted(got, key=lambda r: r["rank"])] == [k for k, _ in expected]
+    assert sorted(r["rank"] for r in got) == list(range(1, len(rows) + 1))
