@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airlens.operators import change as ops
 from airlens.plans.readings import load_countries, scored_readings_frame
 from airlens.session import new_run_dir, shared_dir
-from airlens.sources.sinks import write_csv
+from airlens.sources.sinks import read_csv, write_csv
 from airlens.sources.tables import read_history
 
 RANKING_COLUMNS = ["rank", "previous_day", "current_day", "previous_avg_aqi", "current_avg_aqi", "improvement"]
@@ -47,12 +47,7 @@ def country_change(spark: SparkSession, folder: str, out_dir: str | None = None)
     ranking = ranked_by_change(spark, folder, "country_name")
     path = out_dir or new_run_dir(spark, "country_change")
     write_csv(ranking.coalesce(1), path)
-    return (
-        spark.read.schema(_ranking_schema("country_name", "STRING"))
-        .option("header", "true")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+    return read_csv(spark, path, _ranking_schema("country_name", "STRING"))
 
 
 def sensor_change(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,8 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, int) and not isinstance(v, bool):
         return v
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
