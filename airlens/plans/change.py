@@ -16,7 +16,6 @@ from airlens.session import new_run_dir, shared_dir
 from airlens.sources.sinks import read_csv, write_csv
 from airlens.sources.tables import read_history
 
-RANKING_COLUMNS = ["rank", "previous_day", "current_day", "previous_avg_aqi", "current_avg_aqi", "improvement"]
 
 
 def _ranking_schema(key: str, key_type: str) -> str:

@@ -34,6 +34,15 @@ def scored_readings_frame(spark: SparkSession, folder: str) -> DataFrame:
     return ops.score_readings(clean_readings_frame(spark, folder), load_countries(spark, folder))
 
 
+def by_date(readings: DataFrame) -> DataFrame:
+    """Cluster readings by date before a date-partitioned write.
+
+    A date holds at most one reading per sensor, so each date fits one
+    task, and every date folder gets one file instead of one per task.
+    """
+    return readings.repartition("date")
+
+
 def clean_readings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One typed particulate reading per sensor and calendar day, written as Parquet.
 
@@ -41,7 +50,7 @@ def clean_readings(spark: SparkSession, folder: str, out_dir: str | None = None)
     prune the rest.
     """
     path = out_dir or new_run_dir(spark, "clean_readings")
-    write_parquet(clean_readings_frame(spark, folder), path, partition_by=["date"])
+    write_parquet(by_date(clean_readings_frame(spark, folder)), path, partition_by=["date"])
     return spark.read.parquet(path).select(*[f.name for f in READING_SCHEMA.fields])
 
 
