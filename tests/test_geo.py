@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from airlens.operators import geo

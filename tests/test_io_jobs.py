@@ -118,3 +118,56 @@ def test_ingest_is_idempotent_across_runs(spark, sf_dir, landed):
 def test_history_columns_of_ingest(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="ingest-")
     assert ingest_snapshots(spark, sf_dir, out_dir=f"{out}/run").columns == HISTORY_COLUMNS
+
+
+def test_ingest_replays_a_batch_that_failed_after_writing(spark, small_dir):
+    """A crash between the sink's write and the commit re-runs that batch only."""
+    import pyarrow.parquet as pq
+
+
+    from airlens.sources.landed import accepted_records
+    from airlens.sources.tables import read_landed
+    from airlens.streaming.ingest import batch_writer, landed_stream, read_ingested
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    table = pq.read_table(os.path.join(small_dir, "landed_lines.parquet"))
+    names = sorted(set(table.column("file_name").to_pylist()))
+    for i, name in enumerate(names):
+        part = table.filter(pa_equal(table, name))
+        pq.write_table(part, os.path.join(landing, f"landed_lines_{i}.parquet"))
+        os.utime(os.path.join(landing, f"landed_lines_{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    out = tempfile.mkdtemp(prefix="ingest-")
+    write = batch_writer(f"{out}/history", f"{out}/quarantine")
+    calls = []
+
+    def failing(batch, batch_id):
+        write(batch, batch_id)
+        calls.append(batch_id)
+        if batch_id == 1 and calls.count(1) == 1:
+            raise RuntimeError("made-up failure after the write, before the commit")
+
+    def run(handler):
+        query = (
+            landed_stream(spark, landing, "landed_lines_*.parquet", max_files_per_trigger=1)
+            .writeStream.foreachBatch(handler)
+            .option("checkpointLocation", f"{out}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    with pytest.raises(Exception):
+        run(failing)
+    run(failing)
+    got = read_ingested(spark, f"{out}/history")
+    want = accepted_records(read_landed(spark, small_dir))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert calls.count(1) == 2 and calls.count(0) == 1
+
+
+
+def pa_equal(table, name):
+    import pyarrow.compute as pc
+
+    return pc.equal(table.column("file_name"), name)
