@@ -45,6 +45,13 @@ def fits(line: str) -> bool:
     return all(ok(v, (k,)) for k, v in obj.items())
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request):
+    from conftest import data_root
+
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
 def landed(sf_dir):
     return pd.read_parquet(os.path.join(sf_dir, "landed_lines.parquet"))
