@@ -41,7 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     that names neither gets a fresh folder of its own; on a cluster the
     setting is required.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no local context; the server's
+        # setting is the only source.
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("No shared folder: set spark.checkpoint.dir on the server") from None
+        return folder.rstrip("/")
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         if not sc.getCheckpointDir():

@@ -32,8 +32,14 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     has many more file splits than cores and is left as it is; a table of a
     few big row groups would otherwise be parsed by a few tasks.
     """
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) plan scans
+        # on the server; leave the split count to it.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
