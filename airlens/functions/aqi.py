@@ -2,7 +2,7 @@
 
 Two scales are in use.  The main scale has lower-inclusive PM10 bands and
 closed integer PM2.5 bands with gaps between them, so a PM2.5 of 11.5 has no
-band and a reading without any band scores NULL.  The cross-check scale has
+band and a reading without any band scores NULL.  The snapshot scale has
 gap-free bands that include their upper limit and scores missing, zero or
 negative values 0.  The band limits follow the UK DEFRA daily air quality
 index.
@@ -63,11 +63,11 @@ PM25_BANDS: list[Band] = [
     Band(10, 70, None, False, False),
 ]
 
-# Cross-check scale, PM10 upper-inclusive edges: (0,16] (16,33] (33,50] (50,58]
+# Snapshot scale, PM10 upper-inclusive edges: (0,16] (16,33] (33,50] (50,58]
 # (58,66] (66,75] (75,83] (83,91] (91,100] and above 100.
 PM10_UPPER_INCLUSIVE_BANDS: list[Band] = _upper_inclusive([0, 16, 33, 50, 58, 66, 75, 83, 91, 100])
 
-# Cross-check scale, PM2.5 upper-inclusive edges: (0,11] (11,23] (23,35] (35,41]
+# Snapshot scale, PM2.5 upper-inclusive edges: (0,11] (11,23] (23,35] (35,41]
 # (41,47] (47,53] (53,58] (58,64] (64,70] and above 70.
 PM25_UPPER_INCLUSIVE_BANDS: list[Band] = _upper_inclusive([0, 11, 23, 35, 41, 47, 53, 58, 64, 70])
 
@@ -113,7 +113,7 @@ def aqi_index(pm10: Column, pm25: Column) -> Column:
 
 
 def aqi_upper_inclusive(pm10: Column, pm25: Column) -> Column:
-    """Cross-check AQI 0..10: the worse band, missing or non-positive scoring 0."""
+    """Snapshot-scale AQI 0..10: the worse band, missing or non-positive scoring 0."""
     return F.greatest(
         band_score(pm10, PM10_UPPER_INCLUSIVE_BANDS, otherwise=0),
         band_score(pm25, PM25_UPPER_INCLUSIVE_BANDS, otherwise=0),

@@ -8,7 +8,7 @@ half-up to 2 decimals before subtracting, exactly (see
 :mod:`airlens.functions.rounding`).  By default a positive change means the
 AQI rose, so rank 1 is the key whose air got dirtiest.
 
-Snapshot-to-snapshot (cross-check scale): the mean AQI per key and snapshot,
+Snapshot-to-snapshot (snapshot scale): the mean AQI per key and snapshot,
 each step this snapshot's mean minus the next one's (positive means the air
 got cleaner), and the mean step per key.
 """
@@ -213,7 +213,7 @@ def rank_change_from_sums(
 
 
 def upper_inclusive_scores(raw: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
-    """Every raw row scored on the cross-check's gap-free 0-10 scale.
+    """Every raw row scored on the gap-free 0-10 snapshot scale.
 
     PM values are the first P1 and P2 elements by position; missing ones
     score 0, so rows without particulates count with AQI 0.  ``keep`` adds

@@ -1,7 +1,7 @@
 """Jobs that rank how air quality changed.
 
 Main scale: day-over-day change of the mean AQI per country, sub-region or
-sensor.  Cross-check scale: per country code, the mean AQI of every
+sensor.  Snapshot scale: per country code, the mean AQI of every
 snapshot, the step to the next snapshot and the mean step over the history.
 """
 
@@ -73,7 +73,7 @@ def _snapshot_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_snapshot_mean(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact mean cross-check AQI per country code and snapshot."""
+    """Exact mean snapshot-scale AQI per country code and snapshot."""
     return _snapshot_means(spark, folder).select("country_code", "snapshot_ts", "avg_aqi", "n_rows")
 
 

@@ -162,7 +162,7 @@ SELECT id, file_name,
 FROM snapshot_records
 """
 
-# Cross-check scale: gap-free bands that include their upper limit, else 0.
+# Snapshot scale: gap-free bands that include their upper limit, else 0.
 UPPER_INCLUSIVE_CTE = f"""
 mbt AS (
   SELECT id, file_name, location.country AS country_code,
