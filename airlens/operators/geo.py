@@ -261,6 +261,145 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
+MAX_REFINE_LEVELS = 30
+
+
+def _box_distances(a: str, b: str) -> tuple[Column, Column]:
+    """Squared smallest and largest distance between two bounding boxes."""
+
+    def axis(lo: str, hi: str) -> tuple[Column, Column]:
+        near = F.greatest(F.lit(0.0), F.col(f"{a}.{lo}") - F.col(f"{b}.{hi}"), F.col(f"{b}.{lo}") - F.col(f"{a}.{hi}"))
+        far = F.greatest(F.abs(F.col(f"{a}.{hi}") - F.col(f"{b}.{lo}")), F.abs(F.col(f"{b}.{hi}") - F.col(f"{a}.{lo}")))
+        return near, far
+
+    ny, fy = axis("ylo", "yhi")
+    nx, fx = axis("xlo", "xhi")
+    return ny * ny + nx * nx, fy * fy + fx * fx
+
+
+def _nodes(points: DataFrame, side: float, level: int) -> DataFrame:
+    """Quadtree nodes at ``level`` inside each top cell: key, parent key, box."""
+    h = side / (2**level)
+    return (
+        points.select(
+            "cy",
+            "cx",
+            F.floor(F.col("latitude") / h).cast("long").alias("iy"),
+            F.floor(F.col("longitude") / h).cast("long").alias("ix"),
+            F.floor(F.col("latitude") / (2 * h)).cast("long").alias("piy"),
+            F.floor(F.col("longitude") / (2 * h)).cast("long").alias("pix"),
+            "latitude",
+            "longitude",
+        )
+        .groupBy("cy", "cx", "iy", "ix", "piy", "pix")
+        .agg(
+            F.min("latitude").alias("ylo"),
+            F.max("latitude").alias("yhi"),
+            F.min("longitude").alias("xlo"),
+            F.max("longitude").alias("xhi"),
+        )
+        .select(
+            F.struct("cy", "cx", "iy", "ix").alias("key"),
+            F.struct("cy", "cx", F.col("piy").alias("iy"), F.col("pix").alias("ix")).alias("parent"),
+            F.struct("ylo", "yhi", "xlo", "xhi").alias("box"),
+        )
+    )
+
+
+def _cell_edges(celled: DataFrame, eps: float, side: float, reach: int) -> DataFrame:
+    """Pairs of top cells holding two points within ``eps`` of each other.
+
+    Dual-tree refinement instead of comparing every point pair of two
+    cells: two nodes are linked when even the farthest corners of their
+    point boxes are within ``eps``, dropped when the nearest sides are
+    beyond it, and otherwise both are split into their quadtree children.
+    A pair of top cells stops refining as soon as one link is found.  A box
+    of one point decides exactly; after ``MAX_REFINE_LEVELS`` the few
+    undecided pairs (points closer than the grid can separate) compare
+    their points directly.
+    """
+    eps2 = eps * eps
+    level0 = _nodes(celled, side, 0).select("key", "box")
+    offsets = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                for dy in range(-reach, reach + 1)
+                for dx in range(-reach, reach + 1)
+                if (dy, dx) > (0, 0)
+            ]
+        )
+    )
+    shifted = level0.select(F.col("key").alias("b"), F.col("box").alias("b_box"), offsets.alias("o")).select(
+        "b",
+        "b_box",
+        F.struct(
+            (F.col("b.cy") - F.col("o.dy")).alias("cy"),
+            (F.col("b.cx") - F.col("o.dx")).alias("cx"),
+            (F.col("b.cy") - F.col("o.dy")).alias("iy"),
+            (F.col("b.cx") - F.col("o.dx")).alias("ix"),
+        ).alias("a"),
+    )
+    pairs = level0.select(F.col("key").alias("a"), F.col("box").alias("a_box")).join(shifted, on="a")
+    pairs = pairs.select(
+        "a", "a_box", "b", "b_box", F.struct(F.col("a.cy").alias("ay"), F.col("a.cx").alias("ax"), F.col("b.cy").alias("by"), F.col("b.cx").alias("bx")).alias("top")
+    )
+    spark = celled.sparkSession
+    linked = spark.createDataFrame([], "top struct<ay:bigint,ax:bigint,by:bigint,bx:bigint>")
+    level = 0
+    while True:
+        near2, far2 = _box_distances("a_box", "b_box")
+        classified = pairs.withColumn("_near2", near2).withColumn("_far2", far2)
+        linked = linked.unionByName(classified.filter(F.col("_far2") <= eps2).select("top")).distinct().checkpoint()
+        open_pairs = (
+            classified.filter((F.col("_near2") <= eps2) & (F.col("_far2") > eps2))
+            .join(linked, on="top", how="left_anti")
+            .select("a", "a_box", "b", "b_box", "top")
+            .checkpoint()
+        )
+        if open_pairs.isEmpty():
+            break
+        level += 1
+        ends = open_pairs.select(F.col("a").alias("key")).unionByName(open_pairs.select(F.col("b").alias("key"))).distinct()
+        h = side / (2 ** (level - 1))
+        keyed = celled.select(
+            "*",
+            F.struct(
+                "cy",
+                "cx",
+                F.floor(F.col("latitude") / h).cast("long").alias("iy"),
+                F.floor(F.col("longitude") / h).cast("long").alias("ix"),
+            ).alias("key"),
+        )
+        inside = keyed.join(ends, on="key", how="left_semi").drop("key")
+        if level > MAX_REFINE_LEVELS:
+            a_pts = keyed.select(F.col("key").alias("a"), F.col("latitude").alias("la"), F.col("longitude").alias("oa"))
+            b_pts = keyed.select(F.col("key").alias("b"), F.col("latitude").alias("lb"), F.col("longitude").alias("ob"))
+            close = (F.col("la") - F.col("lb")) ** 2 + (F.col("oa") - F.col("ob")) ** 2 <= F.lit(eps2)
+            direct = open_pairs.select("a", "b", "top").join(a_pts, on="a").join(b_pts, on="b").filter(close)
+            linked = linked.unionByName(direct.select("top")).distinct()
+            break
+        children = _nodes(inside, side, level)
+        a_kids = children.select(F.col("parent").alias("a"), F.col("key").alias("a_child"), F.col("box").alias("a_child_box"))
+        b_kids = children.select(F.col("parent").alias("b"), F.col("key").alias("b_child"), F.col("box").alias("b_child_box"))
+        pairs = (
+            open_pairs.select("a", "b", "top")
+            .join(a_kids, on="a")
+            .join(b_kids, on="b")
+            .select(
+                F.col("a_child").alias("a"),
+                F.col("a_child_box").alias("a_box"),
+                F.col("b_child").alias("b"),
+                F.col("b_child_box").alias("b_box"),
+                "top",
+            )
+        )
+    return linked.select(
+        F.struct(F.col("top.ay").alias("cy"), F.col("top.ax").alias("cx")).alias("src"),
+        F.struct(F.col("top.by").alias("cy"), F.col("top.bx").alias("cx")).alias("dst"),
+    )
+
+
 def density_clusters(points: DataFrame, eps: float = 5.0) -> DataFrame:
     """Density clusters with ``min_samples = 2`` (counting the point itself).
 
@@ -268,10 +407,11 @@ def density_clusters(points: DataFrame, eps: float = 5.0) -> DataFrame:
     wrap).  Two points are neighbours within Euclidean distance ``eps``;
     clusters are the connected components with two or more points, named by
     their smallest point.  A grid of side ``eps / sqrt(2)`` makes every cell
-    a clique, so cells are the graph nodes; edges between cells come from
-    point pairs of nearby cells only.  Returns ``latitude, longitude,
-    cluster_latitude, cluster_longitude, cluster_size`` (NULL name and size
-    1 for noise).
+    a clique, so cells are the graph nodes.  Edges between nearby cells come
+    from a dual-tree refinement of their point boxes (:func:`_cell_edges`),
+    which never compares all point pairs of two dense cells.  Returns
+    ``latitude, longitude, cluster_latitude, cluster_longitude,
+    cluster_size`` (NULL name and size 1 for noise).
     """
     side = eps / math.sqrt(2.0)
     reach = math.ceil(eps / side)  # neighbouring cells that can hold a neighbour
@@ -279,8 +419,9 @@ def density_clusters(points: DataFrame, eps: float = 5.0) -> DataFrame:
     pts = points.select("latitude", "longitude").filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).distinct()
-    # Stored once: the cells feed the pair join, the cell sizes and the
-    # final labels, and the component loop runs several jobs over them.
+    # Stored once: the cells feed the edge search, the cell sizes and the
+    # final labels, and the refinement and component loops run several
+    # jobs over them.
     celled = pts.select(
         "latitude",
         "longitude",
@@ -288,32 +429,7 @@ def density_clusters(points: DataFrame, eps: float = 5.0) -> DataFrame:
         F.floor(F.col("longitude") / side).cast("long").alias("cx"),
     ).checkpoint()
     cell_id = F.struct("cy", "cx")
-    offsets = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                for dy in range(-reach, reach + 1)
-                for dx in range(-reach, reach + 1)
-                if (dy, dx) > (0, 0)
-            ]
-        )
-    )
-    shifted = celled.select(
-        F.col("latitude").alias("lat2"),
-        F.col("longitude").alias("lon2"),
-        F.col("cy").alias("cy2"),
-        F.col("cx").alias("cx2"),
-        offsets.alias("o"),
-    ).select(
-        "lat2", "lon2", "cy2", "cx2", (F.col("cy2") - F.col("o.dy")).alias("cy"), (F.col("cx2") - F.col("o.dx")).alias("cx")
-    )
-    near = (F.col("latitude") - F.col("lat2")) ** 2 + (F.col("longitude") - F.col("lon2")) ** 2 <= F.lit(eps * eps)
-    cross = (
-        celled.join(shifted, on=["cy", "cx"])
-        .filter(near)
-        .select(cell_id.alias("src"), F.struct(F.col("cy2").alias("cy"), F.col("cx2").alias("cx")).alias("dst"))
-        .distinct()
-    )
+    cross = _cell_edges(celled, eps, side, reach)
     cell_sizes = celled.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("n"))
     comps = connected_components(cross)
     by_cell = cell_sizes.select(cell_id.alias("node"), "n").join(comps, on="node", how="left").select(

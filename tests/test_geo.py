@@ -141,3 +141,75 @@ def test_cost_sweep_shape(spark, sf_dir):
     curve = geo_jobs.wcss_sweep(spark, sf_dir).collect()
     assert [r["k"] for r in curve] == list(range(2, 11))
     assert all(r["wcss"] >= 0 for r in curve)
+
+
+def _brute_labels(points, eps):
+    pts = np.array(points)
+    n = len(pts)
+    parent = np.arange(n)
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i in range(n):
+        d2 = (pts[i + 1 :, 0] - pts[i, 0]) ** 2 + (pts[i + 1 :, 1] - pts[i, 1]) ** 2
+        for j in np.nonzero(d2 <= eps * eps)[0]:
+            ri, rj = find(i), find(i + 1 + j)
+            if ri != rj:
+                parent[ri] = rj
+    groups = {}
+    for i in range(n):
+        groups.setdefault(find(i), []).append(tuple(pts[i]))
+    out = {}
+    for members in groups.values():
+        big = len(members) > 1
+        for p in members:
+            out[p] = (min(members) if big else None, len(members) if big else 1)
+    return out
+
+
+def _check(spark, points, eps):
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in points], "latitude double, longitude double")
+    want = _brute_labels(points, eps)
+    got = geo.density_clusters(df, eps).collect()
+    assert len(got) == len(want)
+    for r in got:
+        name, size = want[(r["latitude"], r["longitude"])]
+        assert r["cluster_size"] == size
+        assert (r["cluster_latitude"], r["cluster_longitude"]) == (name if name else (None, None))
+
+
+def test_density_clusters_near_the_radius(spark):
+    rng = np.random.default_rng(5)
+    base = rng.uniform(-40, 40, size=(150, 2)).round(4)
+    angles = rng.uniform(0, 2 * np.pi, size=150)
+    offsets = np.stack([np.cos(angles), np.sin(angles)], axis=1) * rng.choice([4.9999, 5.0, 5.0001], size=(150, 1))
+    rim = (base + offsets).round(4)
+    dense = rng.normal(0, 0.3, size=(200, 2)).round(4) + np.array([10.0, -20.0])
+    points = sorted({tuple(p) for p in np.concatenate([base, rim, dense, [[3.0, 4.0], [0.0, 0.0], [6.0, 8.0]]])})
+    _check(spark, points, 5.0)
+
+
+def test_density_clusters_fall_back_to_points_when_refinement_stops(spark, monkeypatch):
+    monkeypatch.setattr(geo, "MAX_REFINE_LEVELS", 1)
+    rng = np.random.default_rng(9)
+    points = sorted({tuple(p) for p in rng.uniform(-20, 20, size=(300, 2)).round(3)})
+    _check(spark, points, 5.0)
+
+
+def test_density_clusters_equal_brute_force_at_larger_scale(spark, sf_dir):
+    import os
+
+    bigger = os.path.join(os.path.dirname(sf_dir), "sf0.1")
+    pts = geo_jobs.sensor_points(spark, bigger)
+    points = sorted((r["latitude"], r["longitude"]) for r in pts.collect())
+    want = _brute_labels(points, 5.0)
+    got = geo_jobs.density_clusters(spark, bigger).collect()
+    assert len(got) == len(want)
+    for r in got:
+        name, size = want[(r["latitude"], r["longitude"])]
+        assert r["cluster_size"] == size
+        assert (r["cluster_latitude"], r["cluster_longitude"]) == (name if name else (None, None))
