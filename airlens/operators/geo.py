@@ -262,6 +262,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 
 MAX_REFINE_LEVELS = 30
+# Two nodes whose point counts multiply to at most this are compared point
+# by point instead of being split further: a bounded amount of work.
+DIRECT_PAIRS = 256
 
 
 def _box_distances(a: str, b: str) -> tuple[Column, Column]:
@@ -297,15 +300,35 @@ def _nodes(points: DataFrame, side: float, level: int) -> DataFrame:
             F.max("latitude").alias("yhi"),
             F.min("longitude").alias("xlo"),
             F.max("longitude").alias("xhi"),
+            F.count(F.lit(1)).alias("n"),
         )
         .select(
             F.struct("cy", "cx", "iy", "ix").alias("key"),
             F.struct("cy", "cx", F.col("piy").alias("iy"), F.col("pix").alias("ix")).alias("parent"),
-            F.struct("ylo", "yhi", "xlo", "xhi").alias("box"),
+            F.struct("ylo", "yhi", "xlo", "xhi", "n").alias("box"),
         )
     )
 
 
+def _direct_links(pairs: DataFrame, celled: DataFrame, side: float, level: int, eps2: float) -> DataFrame:
+    """Top-cell pairs linked by comparing the points of node pairs at ``level``."""
+    h = side / (2**level)
+    keyed = celled.select(
+        F.struct(
+            "cy",
+            "cx",
+            F.floor(F.col("latitude") / h).cast("long").alias("iy"),
+            F.floor(F.col("longitude") / h).cast("long").alias("ix"),
+        ).alias("key"),
+        "latitude",
+        "longitude",
+    )
+    a_pts = keyed.select(F.col("key").alias("a"), F.col("latitude").alias("la"), F.col("longitude").alias("oa"))
+    b_pts = keyed.select(F.col("key").alias("b"), F.col("latitude").alias("lb"), F.col("longitude").alias("ob"))
+    close = (F.col("la") - F.col("lb")) ** 2 + (F.col("oa") - F.col("ob")) ** 2 <= F.lit(eps2)
+    return pairs.select("a", "b", "top").join(a_pts, on="a").join(b_pts, on="b").filter(close).select("top")
+
+
 def _cell_edges(celled: DataFrame, eps: float, side: float, reach: int) -> DataFrame:
     """Pairs of top cells holding two points within ``eps`` of each other.
 
@@ -313,10 +336,9 @@ def _cell_edges(celled: DataFrame, eps: float, side: float, reach: int) -> DataF
     cells: two nodes are linked when even the farthest corners of their
     point boxes are within ``eps``, dropped when the nearest sides are
     beyond it, and otherwise both are split into their quadtree children.
-    A pair of top cells stops refining as soon as one link is found.  A box
-    of one point decides exactly; after ``MAX_REFINE_LEVELS`` the few
-    undecided pairs (points closer than the grid can separate) compare
-    their points directly.
+    A pair of top cells stops refining as soon as one link is found.  Node
+    pairs with few points (at most ``DIRECT_PAIRS`` point pairs), and any
+    left after ``MAX_REFINE_LEVELS``, compare their points directly.
     """
     eps2 = eps * eps
     level0 = _nodes(celled, side, 0).select("key", "box")
@@ -357,6 +379,10 @@ def _cell_edges(celled: DataFrame, eps: float, side: float, reach: int) -> DataF
             .select("a", "a_box", "b", "b_box", "top")
             .checkpoint()
         )
+        small = (F.col("a_box.n") * F.col("b_box.n") <= DIRECT_PAIRS) | F.lit(level >= MAX_REFINE_LEVELS)
+        direct = _direct_links(open_pairs.filter(small), celled, side, level, eps2)
+        linked = linked.unionByName(direct).distinct().checkpoint()
+        open_pairs = open_pairs.filter(~small).join(linked, on="top", how="left_anti").checkpoint()
         if open_pairs.isEmpty():
             break
         level += 1
@@ -372,13 +398,6 @@ def _cell_edges(celled: DataFrame, eps: float, side: float, reach: int) -> DataF
             ).alias("key"),
         )
         inside = keyed.join(ends, on="key", how="left_semi").drop("key")
-        if level > MAX_REFINE_LEVELS:
-            a_pts = keyed.select(F.col("key").alias("a"), F.col("latitude").alias("la"), F.col("longitude").alias("oa"))
-            b_pts = keyed.select(F.col("key").alias("b"), F.col("latitude").alias("lb"), F.col("longitude").alias("ob"))
-            close = (F.col("la") - F.col("lb")) ** 2 + (F.col("oa") - F.col("ob")) ** 2 <= F.lit(eps2)
-            direct = open_pairs.select("a", "b", "top").join(a_pts, on="a").join(b_pts, on="b").filter(close)
-            linked = linked.unionByName(direct.select("top")).distinct()
-            break
         children = _nodes(inside, side, level)
         a_kids = children.select(F.col("parent").alias("a"), F.col("key").alias("a_child"), F.col("box").alias("a_child_box"))
         b_kids = children.select(F.col("parent").alias("b"), F.col("key").alias("b_child"), F.col("box").alias("b_child_box"))
