@@ -372,17 +372,15 @@ def _cell_edges(celled: DataFrame, eps: float, side: float, reach: int) -> DataF
     while True:
         near2, far2 = _box_distances("a_box", "b_box")
         classified = pairs.withColumn("_near2", near2).withColumn("_far2", far2)
-        linked = linked.unionByName(classified.filter(F.col("_far2") <= eps2).select("top")).distinct().checkpoint()
-        open_pairs = (
-            classified.filter((F.col("_near2") <= eps2) & (F.col("_far2") > eps2))
-            .join(linked, on="top", how="left_anti")
-            .select("a", "a_box", "b", "b_box", "top")
-            .checkpoint()
+        undecided = classified.filter((F.col("_near2") <= eps2) & (F.col("_far2") > eps2)).select(
+            "a", "a_box", "b", "b_box", "top"
         )
         small = (F.col("a_box.n") * F.col("b_box.n") <= DIRECT_PAIRS) | F.lit(level >= MAX_REFINE_LEVELS)
-        direct = _direct_links(open_pairs.filter(small), celled, side, level, eps2)
-        linked = linked.unionByName(direct).distinct().checkpoint()
-        open_pairs = open_pairs.filter(~small).join(linked, on="top", how="left_anti").checkpoint()
+        found = classified.filter(F.col("_far2") <= eps2).select("top").unionByName(
+            _direct_links(undecided.filter(small), celled, side, level, eps2)
+        )
+        linked = linked.unionByName(found).distinct().checkpoint()
+        open_pairs = undecided.filter(~small).join(linked, on="top", how="left_anti").checkpoint()
         if open_pairs.isEmpty():
             break
         level += 1
