@@ -5,8 +5,10 @@ earliest snapshot file (file names sort by pull time), that file's name and
 the number of copies seen.  A ledger of merged landed lines, keyed by
 ``(file_name, seq)``, makes merging the same lines again a no-op.
 
-Merging is a pure function of (store, ledger, new records): one aggregate
-by id over the store and the new rows, so a hot id is reduced map-side.
+Merging is a pure function of (store, ledger, new records).  Only ids
+with new lines are recomputed, by one aggregate over their store rows and
+the new rows (reduced map-side, however many copies an id has); the rest
+of the store passes through.
 """
 
 from __future__ import annotations
@@ -53,5 +55,15 @@ def merge_landed(
     merging the same lines again changes nothing.
     """
     new_lines = landed.join(ledger, on=LEDGER_COLUMNS, how="left_anti").dropDuplicates(LEDGER_COLUMNS)
-    merged = _collapse(store.unionByName(records_as_store_rows(new_lines)))
+    # Only ids with new lines change: their store rows and the new rows are
+    # collapsed together; every other store row passes through untouched,
+    # so a merge does not re-aggregate the whole store.
+    touched = new_lines.select(F.col("id").alias("_tid")).distinct()
+    # NULL is an id like any other here (it groups as one), so match it too.
+    same_id = F.col("id").eqNullSafe(F.col("_tid"))
+    kept = store.join(touched, same_id, how="left_anti")
+    changed = _collapse(
+        store.join(touched, same_id, how="left_semi").unionByName(records_as_store_rows(new_lines))
+    )
+    merged = kept.unionByName(changed)
     return merged, ledger.unionByName(new_lines.select(*LEDGER_COLUMNS))
