@@ -201,3 +201,25 @@ def test_merge_treats_a_missing_id_as_one_id(spark):
         store, ledger = merge_landed(store, ledger, landed)
     rows = sorted(((r["id"] is None, r["id"]), r["copies"], r["first_file"]) for r in store.collect())
     assert rows == [((False, 5), 2, "data_24h_20250301_2300.json"), ((True, None), 2, "data_24h_20250301_2300.json")]
+
+
+def test_two_objects_on_one_line_are_quarantined(spark):
+    from datetime import datetime
+
+    # Made-up landed lines for the test.
+    rows = [
+        (1, '{"id": 1} {"id": 2}'),
+        (2, '{"id": 3, "s": "a } { b"}'),
+        (3, '{"id": 4, "s": "quote \\" } {"}'),
+        (7, '{"id": 8, "s": "slash \\\\" } {"}'),
+        (4, '{"id": 5, "sensordatavalues": [{"id": 1, "value": "]", "value_type": "P1"}]}'),
+        (5, '{"id": 6}}'),
+        (6, '  {"id": 7}  '),
+    ]
+    lines = spark.createDataFrame(
+        [("f.json", datetime(2025, 3, 1), s, l) for s, l in rows], "file_name string, landed_at timestamp_ntz, seq long, line string"
+    )
+    out = tempfile.mkdtemp(prefix="read-snapshots-")
+    accepted, quarantine = io.parse_landed_to(spark, lines, f"{out}/run")
+    assert sorted(r["id"] for r in accepted.collect()) == [3, 4, 5, 7]
+    assert sorted(r["seq"] for r in quarantine.collect()) == [1, 5, 7]
