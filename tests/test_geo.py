@@ -213,3 +213,14 @@ def test_density_clusters_equal_brute_force_at_larger_scale(spark, sf_dir):
         name, size = want[(r["latitude"], r["longitude"])]
         assert r["cluster_size"] == size
         assert (r["cluster_latitude"], r["cluster_longitude"]) == (name if name else (None, None))
+
+
+def test_nearest_place_ties_go_to_the_smaller_id(spark):
+    # Made-up places at one spot.
+    pts = spark.createDataFrame([(48.0, 11.0)], "latitude double, longitude double")
+    places = spark.createDataFrame(
+        [(9, "Later", 48.1, 11.0), (3, "Earlier", 48.1, 11.0), (1, "Far", 49.0, 11.0)],
+        "place_id long, name string, latitude double, longitude double",
+    )
+    row = geo.nearest_place(pts, places, 50.0).first()
+    assert (row["place_id"], row["place_name"]) == (3, "Earlier")

@@ -133,3 +133,10 @@ def test_copies_collapse_and_are_reported(raw):
     assert sorted(reasons) == [(1, "repeat"), (4, "superseded"), (12, "bad_location"), (13, "no_pm")]
     repeat = [r for r in readings.reject_report(doubled).collect() if r["reason"] == "repeat"][0]
     assert repeat["file_name"] == "data_24h_20241107_2300.json"
+
+
+def test_cleaner_direction_flips_the_ranking(scored):
+    rows = change.rank_change(scored, "country_name", direction="cleaner").orderBy("rank").collect()
+    assert [(r["rank"], r["country_name"], r["improvement"]) for r in rows] == [(1, "Namibia", 9.0), (2, "Germany", -0.5)]
+    with pytest.raises(ValueError):
+        change.rank_change(scored, "country_name", direction="sideways")
