@@ -6,10 +6,11 @@ number of readings: the same objective as one point per reading, on far
 fewer rows.  Points are hash-partitioned to a fixed count and sorted before
 fitting so a fit does not depend on how the input happened to be split.
 
-Density clusters and nearest places are grid joins: points are bucketed by
-cell, only neighbouring cells are compared, and connected components are
-found by iterated joins (large-star / small-star) with each round
-checkpointed.
+Nearest places are a grid join: points and places are bucketed by cell and
+only neighbouring cells meet.  Density clusters use a grid whose cells are
+cliques; links between neighbouring cells come from a dual-tree refinement
+of point boxes, and connected components from iterated joins (large-star /
+small-star), each level and round checkpointed.
 """
 
 from __future__ import annotations
