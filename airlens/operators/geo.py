@@ -3,8 +3,8 @@ nearest places.
 
 K-means runs in MLlib on the distinct coordinate points weighted by their
 number of readings: the same objective as one point per reading, on far
-fewer rows.  Points are hash-partitioned to a fixed count and sorted before
-fitting so a fit does not depend on how the input happened to be split.
+fewer rows.  Points are hash-partitioned to a count set by their number and
+sorted before fitting, so a fit does not depend on how the input was split.
 
 Nearest places are a grid join: points and places are bucketed by cell and
 only neighbouring cells meet.  Density clusters use a grid whose cells are
