@@ -224,3 +224,38 @@ def test_nearest_place_ties_go_to_the_smaller_id(spark):
     )
     row = geo.nearest_place(pts, places, 50.0).first()
     assert (row["place_id"], row["place_name"]) == (3, "Earlier")
+
+
+def test_cluster_ranking_of_labelled_readings_equals_pandas(spark, sf_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pyspark.sql import functions as F
+
+    scored = geo_jobs.scored_readings_frame(spark, sf_dir).withColumn(
+        "cluster_id", (F.col("sensor_id") % 7).cast("int")
+    ).withColumn("coarse_cluster_id", (F.col("sensor_id") % 3).cast("int"))
+    got = {r["cluster_id"]: r for r in geo_jobs.rank_clusters(scored).collect()}
+    pdf = scored.select("cluster_id", "coarse_cluster_id", "date", "aqi").toPandas()
+    cur = pdf["date"].dropna().max()
+    prev = cur - __import__("datetime").timedelta(days=1)
+
+    def mean2(s):
+        s = s.dropna()
+        if len(s) == 0:
+            return None
+        return float((Decimal(int(s.sum())) / Decimal(len(s))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+    rows = []
+    for cid, g in pdf.groupby("cluster_id"):
+        p, c = g[g["date"] == prev], g[g["date"] == cur]
+        if len(p) and len(c):
+            a, b = mean2(p["aqi"]), mean2(c["aqi"])
+            imp = None if a is None or b is None else round(b - a, 2)
+            members = "[" + ", ".join(str(m) for m in sorted(g["coarse_cluster_id"].unique())) + "]"
+            rows.append((cid, a, b, imp, members))
+    rows.sort(key=lambda r: (r[3] is None, -(r[3] or 0), r[0]))
+    assert len(got) == len(rows)
+    for rank, (cid, a, b, imp, members) in enumerate(rows, start=1):
+        r = got[cid]
+        assert (r["rank"], r["previous_avg_aqi"], r["current_avg_aqi"], r["coarse_cluster_ids"]) == (rank, a, b, members)
+        assert (r["improvement"] is None and imp is None) or abs(r["improvement"] - imp) < 1e-9
