@@ -259,3 +259,19 @@ def test_cluster_ranking_of_labelled_readings_equals_pandas(spark, sf_dir):
         r = got[cid]
         assert (r["rank"], r["previous_avg_aqi"], r["current_avg_aqi"], r["coarse_cluster_ids"]) == (rank, a, b, members)
         assert (r["improvement"] is None and imp is None) or abs(r["improvement"] - imp) < 1e-9
+
+
+def test_region_steps_by_purpose(spark, sf_dir):
+    import os
+
+    import pandas as pd
+
+    rows = geo_jobs.region_steps(spark, sf_dir).collect()
+    assert 0 < len(rows) <= 50
+    gains = [r["improvement"] for r in rows]
+    assert all(g is not None for g in gains)
+    names = set(pd.read_parquet(os.path.join(sf_dir, "places.parquet"))["name"]) | {"Location not found"}
+    assert all(r["address"] in names for r in rows)
+    assert all(0 <= r["region"] < 50 for r in rows)
+    summary = geo_jobs.region_summary(spark, sf_dir).collect()
+    assert sum(r["n_rows"] for r in summary) > 0 and len({r["region"] for r in summary}) == len(summary)
