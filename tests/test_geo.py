@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from airlens.operators import geo
@@ -275,3 +276,13 @@ def test_region_steps_by_purpose(spark, sf_dir):
     assert all(0 <= r["region"] < 50 for r in rows)
     summary = geo_jobs.region_summary(spark, sf_dir).collect()
     assert sum(r["n_rows"] for r in summary) > 0 and len({r["region"] for r in summary}) == len(summary)
+
+
+def test_weighted_fit_cost_equals_per_reading_cost(spark, sf_dir):
+    readings = geo_jobs.clean_readings_frame(spark, sf_dir).select("latitude", "longitude").toPandas()
+    with geo.FitPoints(geo.weighted_points(geo_jobs.clean_readings_frame(spark, sf_dir))) as prepared:
+        model = prepared.fit(5, 1)
+    centres = np.array(model.clusterCenters())
+    pts = readings[["latitude", "longitude"]].to_numpy()
+    d2 = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+    assert model.summary.trainingCost == pytest.approx(d2.sum(), rel=1e-9)
