@@ -31,3 +31,20 @@ def test_scoring_broadcasts_the_country_dimension(spark, sf_dir):
     final = _plan(scored)
     assert "BroadcastHashJoin" in final
     assert "EvalPython" not in final and "CartesianProduct" not in final
+
+
+def test_longest_streak_reuses_the_window_shuffle(spark, sf_dir):
+    from airlens.operators import runs
+
+    clean = readings.clean_readings(read_table(spark, sf_dir, "snapshot_records"))
+    longest = runs.max_streak(runs.running_streak(clean.withColumn("aqi", clean["id"] % 5), ["sensor_id"], runs.sensor_order()), ["sensor_id"])
+    # One shuffle for the cleaning, one for the window; the aggregate reuses it.
+    assert _plan(longest).count("Exchange hashpartitioning") == 2
+
+
+def test_location_streaks_shuffle_three_times(spark, sf_dir):
+    from airlens.plans.runs import location_streak_of
+
+    plan = _plan(location_streak_of(read_table(spark, sf_dir, "snapshot_records")))
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "EvalPython" not in plan and "CartesianProduct" not in plan
