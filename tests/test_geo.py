@@ -286,3 +286,12 @@ def test_weighted_fit_cost_equals_per_reading_cost(spark, sf_dir):
     pts = readings[["latitude", "longitude"]].to_numpy()
     d2 = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
     assert model.summary.trainingCost == pytest.approx(d2.sum(), rel=1e-9)
+
+
+def test_density_clusters_without_any_neighbours(spark):
+    lonely = spark.createDataFrame([(0.0, 0.0), (40.0, 40.0), (-40.0, 100.0)], "latitude double, longitude double")
+    got = geo.density_clusters(lonely, 5.0).collect()
+    assert sorted((r["cluster_latitude"], r["cluster_size"]) for r in got) == [(None, 1)] * 3
+    assert geo.largest_cluster(geo.density_clusters(lonely, 5.0)).count() == 0
+    single = spark.createDataFrame([(1.0, 2.0)], "latitude double, longitude double")
+    assert [(r["cluster_size"]) for r in geo.density_clusters(single, 5.0).collect()] == [1]
