@@ -67,8 +67,10 @@ class FitPoints:
         counted.unpersist()
         self.n_points = n
 
-    def fit(self, k: int, seed: int) -> KMeansModel:
-        """Fit K-means (Euclidean in raw degrees) with ``k`` and ``seed``."""
+    def fit(self, k: int, seed: int) -> KMeansModel | None:
+        """Fit K-means (Euclidean in raw degrees); None when there are no points."""
+        if self.n_points == 0:
+            return None
         km = KMeans(k=k, seed=seed, featuresCol="features", weightCol="weight", predictionCol="cluster")
         return km.fit(self.features)
 
@@ -113,7 +115,11 @@ def assign_clusters(
     ).distinct()
     labels = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
     for label, model in models.items():
-        labels = model.copy().setPredictionCol(label).transform(labels)
+        if model is None:
+            # No points were fitted, so there is no centre to be nearest to.
+            labels = labels.withColumn(label, F.lit(None).cast("int"))
+        else:
+            labels = model.copy().setPredictionCol(label).transform(labels)
     labels = labels.select(
         F.col("latitude").alias(lat), F.col("longitude").alias(lon), *[F.col(n).cast("int").alias(n) for n in models]
     )
@@ -129,7 +135,7 @@ def geo_kmeans(df: DataFrame, k: int, seed: int, label: str = "cluster_id") -> D
 def sweep_costs(spark: SparkSession, prepared: FitPoints, ks: range, seed: int) -> DataFrame:
     """``(k, wcss)``: training cost of one fit per ``k`` on prepared points."""
     models = prepared.fit_many(list(ks), seed)
-    rows = [(k, float(models[k].summary.trainingCost)) for k in ks]
+    rows = [(k, float(models[k].summary.trainingCost)) for k in ks if models[k] is not None]
     return spark.createDataFrame(rows, "k INT, wcss DOUBLE")
 
 

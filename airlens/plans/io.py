@@ -30,11 +30,10 @@ def parse_landed_to(spark: SparkSession, lines: DataFrame, path: str) -> tuple[D
     """
     parsed = parse_with_flag(lines).withColumn(
         STATUS, F.when(F.col("accepted"), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
-    )
-    write_parquet(
-        parsed.select(*RECORD_COLUMNS, "file_name", "seq", "line", STATUS), path, partition_by=[STATUS]
-    )
-    table = spark.read.parquet(path)
+    ).select(*RECORD_COLUMNS, "file_name", "seq", "line", STATUS)
+    write_parquet(parsed, path, partition_by=[STATUS])
+    # Read back under the written schema: with no lines there are no files.
+    table = spark.read.schema(parsed.schema).parquet(path)
     accepted = table.filter(F.col(STATUS) == ACCEPTED).select(*RECORD_COLUMNS, "file_name", "seq")
     quarantine = table.filter(F.col(STATUS) == QUARANTINED).select("file_name", "seq", "line")
     return accepted, quarantine
@@ -74,6 +73,6 @@ def merge_landed_records(spark: SparkSession, folder: str, out_dir: str | None =
         store, ledger = merge_landed(store, ledger, accepted)
         write_parquet(store, f"{path}/store/v{version}")
         write_parquet(ledger, f"{path}/ledger/v{version}")
-        store = spark.read.parquet(f"{path}/store/v{version}")
-        ledger = spark.read.parquet(f"{path}/ledger/v{version}")
+        store = spark.read.schema(store.schema).parquet(f"{path}/store/v{version}")
+        ledger = spark.read.schema(ledger.schema).parquet(f"{path}/ledger/v{version}")
     return store.select(*STORE_COLUMNS)

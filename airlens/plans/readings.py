@@ -51,7 +51,7 @@ def clean_readings(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     path = out_dir or new_run_dir(spark, "clean_readings")
     write_parquet(by_date(clean_readings_frame(spark, folder)), path, partition_by=["date"])
-    return spark.read.parquet(path).select(*[f.name for f in READING_SCHEMA.fields])
+    return spark.read.schema(READING_SCHEMA).parquet(path).select(*[f.name for f in READING_SCHEMA.fields])
 
 
 def score_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +102,9 @@ def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
 def reject_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine table: raw rows that yield no clean reading, with a reason."""
     path = out_dir or new_run_dir(spark, "reject_report")
-    write_parquet(ops.reject_report(read_history(spark, folder)), path)
-    return spark.read.parquet(path)
+    report = ops.reject_report(read_history(spark, folder))
+    write_parquet(report, path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def read_countries(spark: SparkSession, folder: str) -> DataFrame:
