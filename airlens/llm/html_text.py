@@ -28,6 +28,8 @@ from airlens.sources.tables import read_table
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.2
 DECAY = 0.9
+# Pages of one host are dealt into so many parts when they meet its branches.
+PARTS = 64
 
 # Elements whose content is no text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "option", "button", "object", "canvas", "head"}
@@ -222,7 +224,9 @@ def extract_text(pages: DataFrame, carry: tuple[str, ...] = ("page_id", "url"),
                 yield pa.RecordBatch.from_arrays(columns, names=[*carry, "text", "n_chars"])
 
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carry)
-    return rows.join(low_branches(rows), "_host", "left").mapInArrow(run, f"{schema}, text string, n_chars long")
+    low = low_branches(rows).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = rows.withColumn("_part", F.pmod(F.hash("_html"), F.lit(PARTS)))
+    return dealt.join(low, ["_host", "_part"], "left").mapInArrow(run, f"{schema}, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
