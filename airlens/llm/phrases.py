@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm.repeats import FOUND, Windows, repeated_windows, runs_by_segment, text_key
-from airlens.llm.words import covered, gram_hashes, slices, text_buffer, word_bounds
+from airlens.llm.repeats import KEY, Windows, repeated_windows, runs_by_segment, text_key
+from airlens.llm.words import WORD_PATTERN, covered, gram_hashes, slices, text_buffer, word_bounds
 from airlens.sources.tables import read_table
 
 WIDTH = 35
@@ -59,52 +59,50 @@ def locate_passages(segments: list[bytes], copies: np.ndarray, docs: np.ndarray,
     return runs_by_segment(np.where(np.cumsum(located)[:-1] > 0, 0, -1), owner, base)
 
 
-def remove_passages(docs: DataFrame, width: int = WIDTH, carry: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
-    """Per row the ``carry`` columns, ``kept`` text, ``n_words`` and ``n_removed``.
+def remove_passages(docs: DataFrame, width: int = WIDTH, text: str = "text") -> DataFrame:
+    """Texts that lose words: ``key`` (see ``text_key``), ``kept`` and ``n_removed``.
 
     A word goes when a window of ``width`` words over it also starts anywhere
-    else, in the same text or another.  A text without such words is kept as
-    it is; of others the removed stretches are cut out and the remaining words
-    joined by one space.  A null text stays null and has no words.  Repeated
-    rows are copies of each other, so their windows go.
+    else, in the same text or another.  The remaining words are joined by one
+    space.  Each different text is returned once; one without such words, or
+    null, is not returned.  Repeated rows are copies of each other.
     """
     windows = Windows(words=True, width=width, gram=min(GRAM, width))
 
     def solve(segments: list[bytes], copies: np.ndarray, doc: np.ndarray) -> list[list[tuple[int, int, int]]]:
         return locate_passages(segments, copies, doc, windows)
 
-    found = repeated_windows(docs.select(docs[text].alias("text"), F.lit(0).alias("doc")), windows, solve)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
-                data, offsets = text_buffer(part.column("_text"))
+            for part in slices(batch):
+                data, offsets = text_buffer(part.column("text"))
                 starts, ends, owner = word_bounds(data, offsets)
-                total = np.bincount(owner, minlength=part.num_rows)
-                base = np.cumsum(total) - total
-                runs = part.column("_found")
-                row = np.repeat(np.arange(part.num_rows), np.asarray(runs.value_lengths().fill_null(0)))
-                spans = runs.flatten()
-                first = np.asarray(spans.field("start")) + base[row]
-                gone = covered(first, np.asarray(spans.field("end")) + base[row] + width - 1 - first, len(owner))
-                removed = np.bincount(owner[gone], minlength=part.num_rows)
-                kept = part.column("_text").to_pylist()
-                whole = data.tobytes()
-                for i in np.flatnonzero(removed):
-                    words = np.flatnonzero(~gone[base[i] : base[i] + total[i]]) + base[i]
-                    kept[i] = b" ".join([whole[s:e] for s, e in zip(starts[words].tolist(), ends[words].tolist())]).decode()
-                columns = [pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())]
-                yield pa.RecordBatch.from_arrays([*map(part.column, carry), *columns], names=[*carry, "kept", "n_words", "n_removed"])
-
-    rows = docs.select(*carry, docs[text].alias("_text"), text_key(text).alias("_key"))
-    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carry)
-    both = rows.join(found.withColumnsRenamed({"key": "_key", "found": "_found"}), "_key", "left")
-    both = both.select(*carry, "_text", F.coalesce("_found", F.array().cast(FOUND)).alias("_found"))
-    return both.mapInArrow(cut, f"{schema}, kept string, n_words long, n_removed long")
+                edges = np.searchsorted(owner, np.arange(part.num_rows + 1))
+                spans = part.column("found").flatten()
+                row = np.repeat(edges[:-1], np.asarray(part.column("found").value_lengths()))
+                first, last = np.asarray(spans.field("start")) + row, np.asarray(spans.field("end")) + row
+                gone = covered(first, last + width - 1 - first, len(owner))
+                whole, kept, removed = data.tobytes(), [], []
+                for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                    words = start + np.flatnonzero(~gone[start:end])
+                    kept.append(b" ".join([whole[s:e] for s, e in zip(starts[words].tolist(), ends[words].tolist())]).decode())
+                    removed.append(end - start - len(words))
+                columns = [part.column("key"), pa.array(kept, pa.string()), pa.array(removed, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "kept", "n_removed"])
+
+    found = repeated_windows(docs.select(docs[text].alias("text"), F.lit(0).alias("doc")), windows, solve)
+    changed = found.select("key", "text", "found").mapInArrow(cut, f"key {KEY}, kept string, n_removed long")
+    return changed.dropDuplicates(["key"])
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without its repeated passages, as counts and a digest."""
-    cut = remove_passages(read_table(spark, folder, "documents"))
-    words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    docs = read_table(spark, folder, "documents")
+    changed = remove_passages(docs).select("key", "n_removed", F.sha2("kept", 256).alias("digest"))
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"({WORD_PATTERN})"))
+    own = docs.select(
+        "doc_id", text_key().alias("key"), F.size(words).cast("long").alias("n_words"), F.sha2(F.array_join(words, " "), 256).alias("own")
+    )
+    return own.join(changed, "key", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("digest", "own").alias("kept_sha256")
+    )

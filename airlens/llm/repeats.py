@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.words import BYTE_CODES, gram_hashes, slices, span_hashes, text_buffer, word_bounds
+from airlens.llm.words import BASE, BYTE_CODES, gram_hashes, mix, powers, slices, span_hashes, text_buffer, word_bounds
 from airlens.session import new_run_dir
 
-# Different segments of one anchor that may meet in a block.
+# An anchor with more occurrences than this is not solved in one block.
 BLOCK_SEGMENTS = 5_000
 # Bytes of segments that are solved together.
 BLOCK_BYTES = 1_000_000
@@ -71,11 +71,27 @@ class Windows:
         return first, length, low[first].view(np.int64)
 
 
+# Stands for a missing document id; it comes after all others.
+NO_KEY = 2**63 - 1
+KEY = "struct<a: bigint, b: bigint>"
+
+
 def text_key(text: str = "text"):
     """128 bits that stand for a text."""
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of the units in each range."""
+    out = []
+    for base in (BASE, BASE ^ 0x5DEECE66C):
+        sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * powers(base, len(codes)), out=sums[1:])
+        scale = powers(pow(base, -1, 2**64), len(codes) + 1)
+        out.append(mix((sums[end] - sums[start]) * scale[start] + (end - start).astype(np.uint64)).view(np.int64))
+    return out[0], out[1]
+
+
 # Finds of a solver: per segment, runs [start, end) of its windows that occur
 # twice or more among the segments, and the smallest document id with them.
 Solver = Callable[[list[bytes], np.ndarray, np.ndarray], list[list[tuple[int, int, int]]]]
@@ -97,7 +113,7 @@ def runs_by_segment(values: np.ndarray, owner: np.ndarray, base: np.ndarray) ->
 
 
 def recurring_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
-    """Per text (``a`` of its key) the array ``hits`` of anchors that recur."""
+    """Per text (``a`` of its key) the anchors that recur: ``hits``, and ``hot`` ones among them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,12 +124,18 @@ def recurring_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(keys)], names=["anchor", "a"])
 
     found = docs.select("text", "key.a").mapInArrow(run, "anchor long, a long")
-    often = found.groupBy("anchor").count().filter("count > 1").select("anchor")
-    return found.join(often.hint("shuffle_hash"), "anchor").groupBy("a").agg(F.collect_set("anchor").alias("hits"))
+    often = found.groupBy("anchor").count().filter("count > 1")
+    hot = F.when(F.col("count") > BLOCK_SEGMENTS, F.col("anchor"))
+    both = found.join(often.hint("shuffle_hash"), "anchor")
+    return both.groupBy("a").agg(F.collect_set("anchor").alias("hits"), F.collect_set(hot).alias("hot"))
+
 
+def cut_segments(texts: DataFrame, windows: Windows, content: bool) -> DataFrame:
+    """Segments around the ``hits`` of each text: either their place or their content.
 
-def cut_segments(docs: DataFrame, windows: Windows) -> DataFrame:
-    """Segments around the ``hits`` of each text: content, place and owner."""
+    ``a`` and ``b`` hash the content.  A place is the text's ``row`` and the
+    first unit; content comes with its anchor and the text's ``doc``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,40 +144,41 @@ def cut_segments(docs: DataFrame, windows: Windows) -> DataFrame:
                 codes, starts, ends, owner = windows.units(data, offsets)
                 base = np.searchsorted(owner, np.arange(part.num_rows))
                 unit, length, anchors = windows.runs(codes, owner)
-                hits = np.unique(np.asarray(part.column("hits").flatten()))
-                kept = np.isin(anchors, hits)
+                kept = np.isin(anchors, np.asarray(part.column("hits").flatten()))
                 unit, length, anchors = unit[kept], length[kept], anchors[kept]
-                row = owner[unit]
-                last = unit + length + windows.width - 2
-                text = data.tobytes()
-                content = [text[s:e] for s, e in zip(starts[unit].tolist(), ends[last].tolist())]
-                if windows.words:
-                    content = [b" ".join(c.split()) for c in content]
-                taken = part.select(["key", "doc"]).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(unit - base[row], pa.int32()), pa.array(anchors), pa.array(content, pa.binary())],
-                    names=["key", "doc", "start", "anchor", "content"],
-                )
-
-    key = "struct<a: bigint, b: bigint>"
-    return docs.select("key", "doc", "text", "hits").mapInArrow(
-        run, f"key {key}, doc long, start int, anchor long, content binary"
-    )
+                row, last = owner[unit], unit + length + windows.width - 2
+                # Hash of the units, so words may be apart by any white space.
+                a, b = range_hashes(codes, unit, last + 1)
+                columns = {"a": a, "b": b}
+                if content:
+                    text = data.tobytes()
+                    found = [text[s:e] for s, e in zip(starts[unit].tolist(), ends[last].tolist())]
+                    if windows.words:
+                        found = [b" ".join(f.split()) for f in found]
+                    hot = np.isin(anchors, np.asarray(part.column("hot").flatten()))
+                    columns |= {"doc": part.column("doc").take(pa.array(row)), "anchor": anchors, "hot": hot}
+                    columns["content"] = pa.array(found, pa.binary())
+                else:
+                    columns |= {"row": part.column("row").take(pa.array(row)), "start": (unit - base[row]).astype(np.int32)}
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+
+    rest = "doc long, anchor long, hot boolean, content binary" if content else "row long, start int"
+    return texts.select("row", "doc", "text", "hits", "hot").mapInArrow(run, f"a long, b long, {rest}")
 
 
 def solve_blocks(segments: DataFrame, solve: Solver) -> DataFrame:
-    """``code`` and ``found`` of segments; those of one anchor meet in a task."""
+    """``a``, ``b`` and ``found`` of segments; those of one anchor meet in a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solved(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(parts).combine_chunks()
-            docs = table["doc"].fill_null(np.iinfo(np.int64).max)
+            docs = table["doc"].fill_null(NO_KEY)
             found = solve(table["content"].to_pylist(), np.asarray(table["copies"]), np.asarray(docs))
             some = pa.array([i for i, runs in enumerate(found) if runs], pa.int64())
             rows = [[{"start": s, "end": e, "doc": d} for s, e, d in runs] for runs in found if runs]
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("doc", pa.int64())]))
-            codes = table["code"].combine_chunks().take(some)
-            return pa.RecordBatch.from_arrays([codes, pa.array(rows, kind)], names=["code", "found"])
+            codes = [table[c].combine_chunks().take(some) for c in ("a", "b")]
+            return pa.RecordBatch.from_arrays([*codes, pa.array(rows, kind)], names=["a", "b", "found"])
 
         # Rows come sorted by anchor; a block ends where an anchor does.
         held: list[pa.RecordBatch] = []
@@ -173,7 +196,7 @@ def solve_blocks(segments: DataFrame, solve: Solver) -> DataFrame:
             yield solved(held)
 
     together = segments.repartition("anchor").sortWithinPartitions("anchor")
-    return together.mapInArrow(run, f"code {segments.schema['code'].dataType.simpleString()}, found {FOUND}")
+    return together.mapInArrow(run, f"a long, b long, found {FOUND}")
 
 
 def solve_windows(segments: DataFrame, windows: Windows) -> DataFrame:
@@ -186,52 +209,49 @@ def solve_windows(segments: DataFrame, windows: Windows) -> DataFrame:
                 n = max(0, len(codes) - windows.width + 1)
                 at = np.flatnonzero(owner[:n] == owner[windows.width - 1 :][:n])
                 base = np.searchsorted(owner, np.arange(part.num_rows))[owner[at]]
-                taken = part.select(["code", "copies", "doc"]).take(pa.array(owner[at]))
-                a, b = gram_hashes(codes, windows.width)[at], gram_hashes(codes[::-1], windows.width)[::-1][at]
+                taken = part.select(["a", "b", "copies", "doc"]).take(pa.array(owner[at]))
+                wa, wb = gram_hashes(codes, windows.width)[at], gram_hashes(codes[::-1], windows.width)[::-1][at]
                 yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(at - base, pa.int32()), pa.array(a.view(np.int64)), pa.array(b.copy().view(np.int64))],
-                    names=["code", "copies", "doc", "start", "wa", "wb"],
+                    [*taken.columns, pa.array(at - base, pa.int32()), pa.array(wa.view(np.int64)), pa.array(wb.copy().view(np.int64))],
+                    names=["a", "b", "copies", "doc", "start", "wa", "wb"],
                 )
 
-    kind = segments.schema["code"].dataType.simpleString()
-    each = segments.select("code", "copies", "doc", "content").mapInArrow(
-        run, f"code {kind}, copies long, doc long, start int, wa long, wb long"
+    each = segments.select("a", "b", "copies", "doc", "content").mapInArrow(
+        run, "a long, b long, copies long, doc long, start int, wa long, wb long"
     )
     often = each.groupBy("wa", "wb").agg(F.sum("copies").alias("n"), F.min("doc").alias("least")).filter("n > 1")
-    one = F.struct("start", (F.col("start") + 1).alias("end"), F.coalesce("least", F.lit(2**63 - 1)).alias("doc"))
-    return each.join(often, ["wa", "wb"]).groupBy("code").agg(F.sort_array(F.collect_list(one)).alias("found"))
+    one = F.struct("start", (F.col("start") + 1).alias("end"), F.coalesce("least", F.lit(NO_KEY)).alias("doc"))
+    return each.join(often, ["wa", "wb"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(one)).alias("found"))
 
 
 def repeated_windows(docs: DataFrame, windows: Windows, solve: Solver) -> DataFrame:
-    """Per text with repeats its ``key`` and ``found``: runs ``[start, end)`` of
-    windows, by first unit, that occur twice or more in ``docs`` (``text``,
-    ``doc``), with the smallest ``doc`` that holds them.
+    """The texts with repeats: ``key``, ``doc``, ``text`` and ``found``.
+
+    ``found`` holds runs ``[start, end)`` of windows, by first unit, that occur
+    twice or more in ``docs`` (``text``, ``doc``), each with the smallest
+    ``doc`` that holds them.  Texts without any are left out.
     """
     spark = docs.sparkSession
     keyed = docs.select(F.col("doc").cast("long").alias("doc"), "text", text_key().alias("key"))
     hits = recurring_anchors(keyed, windows)
-    folder = new_run_dir(spark, "segments")
-    near = keyed.join(hits, F.col("key.a") == F.col("a")).select("key", "doc", "text", "hits")
-    code = F.struct("anchor", F.xxhash64("content").alias("a"), F.xxhash64(F.lit(1), "content").alias("b"))
-    cut = cut_segments(near, windows).withColumn("code", code)
-    cut.write.parquet(folder)
-    segments = spark.read.schema(cut.schema).parquet(folder)
-
-    distinct = segments.groupBy("code").agg(
-        F.any_value("anchor").alias("anchor"), F.any_value("content").alias("content"), F.count("*").alias("copies"), F.min("doc").alias("doc")
+    near = keyed.join(hits, F.col("key.a") == F.col("a")).select("key", "doc", "text", "hits", "hot")
+    # Similar texts share their least anchor; side by side, their segments merge early.
+    near = near.withColumn("least", F.array_min("hits")).hint("rebalance", "least").drop("least")
+    near = near.withColumn("row", F.monotonically_increasing_id())
+    folder = new_run_dir(spark, "similar_texts")
+    near.write.parquet(folder)
+    near = spark.read.schema(near.schema).parquet(folder)
+
+    distinct = cut_segments(near, windows, content=True).groupBy("a", "b", "content").agg(
+        F.min("anchor").alias("anchor"), F.max("hot").alias("hot"), F.count("*").alias("copies"), F.min("doc").alias("doc")
     )
-    target = new_run_dir(spark, "distinct_segments")
+    target = new_run_dir(spark, "segments")
     distinct.write.parquet(target)
     distinct = spark.read.schema(distinct.schema).parquet(target)
-    sizes = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("copies").alias("all")).filter("all > 1")
-    sized = distinct.join(sizes, "anchor").drop("all")
-    found = solve_blocks(sized.filter(F.col("n") <= BLOCK_SEGMENTS).drop("n"), solve).unionByName(
-        solve_windows(sized.filter(F.col("n") > BLOCK_SEGMENTS).drop("n"), windows)
-    )
-    # Equal texts have equal finds, so each text keeps one set.
-    places = segments.select("code", "key", "start").distinct()
+    found = solve_blocks(distinct.filter(~F.col("hot")), solve).unionByName(solve_windows(distinct.filter("hot"), windows))
     moved = F.transform(
         "found", lambda f: F.struct((f.start + F.col("start")).alias("start"), (f.end + F.col("start")).alias("end"), f.doc.alias("doc"))
     )
-    back = places.join(found, "code").select("key", moved.alias("found"))
-    return back.groupBy("key").agg(F.flatten(F.collect_list("found")).alias("found"))
+    back = cut_segments(near, windows, content=False).join(found, ["a", "b"]).select("row", moved.alias("found"))
+    back = back.groupBy("row").agg(F.flatten(F.collect_list("found")).alias("found"))
+    return near.select("row", "key", "doc", "text").join(back, "row").drop("row")
