@@ -222,7 +222,7 @@ def elbow_k(curve: DataFrame, group: list[str] | None = None) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph: ``(node, component)``.
 
     ``edges`` has comparable ``src`` and ``dst``; the component is its
@@ -235,7 +235,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
     e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     e = e.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Large star: connect every larger neighbour of u to u's smallest.
         m = e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
         large = (
