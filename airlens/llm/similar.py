@@ -29,8 +29,9 @@ from airlens.operators.geo import connected_components
 from airlens.session import new_run_dir
 from airlens.sources.tables import read_table
 
-# Members of a block that are compared in one task.
-PART_ROWS = 500
+# Members of a block that are compared in one task, and under one leaf.
+PART_ROWS = 2_000
+LEAF_ROWS = 64
 BITS = 2048
 MISS = 1e-9
 
@@ -78,15 +79,19 @@ class SignatureTree:
         self.label = np.arange(len(sets))
         self.links: list[tuple[int, int]] = []
         self.nodes: dict[tuple[int, int], tuple[np.ndarray, int, int, int]] = {}
+        self.leaves: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self._build(0, len(sets))
 
     def _build(self, low: int, high: int) -> tuple[np.ndarray, int, int, int]:
         """Bitmap, least and most tokens, and most tokens beyond the bits they set."""
-        if high - low == 1:
-            tokens = self.sets[low]
-            bits = np.zeros(BITS, dtype=bool)
-            bits[(tokens % np.uint64(BITS)).astype(np.int64)] = True
-            node = (np.packbits(bits).view(np.uint64), len(tokens), len(tokens), len(tokens) - int(bits.sum()))
+        if high - low <= LEAF_ROWS:
+            bits = np.zeros((high - low, BITS), dtype=np.float32)
+            for row, tokens in enumerate(self.sets[low:high]):
+                bits[row, (tokens % np.uint64(BITS)).astype(np.int64)] = 1
+            size = np.array([len(tokens) for tokens in self.sets[low:high]])
+            extra = size - bits.sum(axis=1).astype(int)
+            self.leaves[low, high] = (bits, size, extra)
+            node = (np.packbits(bits.any(axis=0)).view(np.uint64), int(size.min()), int(size.max()), int(extra.max()))
         else:
             middle = (low + high) // 2
             a, b = self._build(low, middle), self._build(middle, high)
@@ -101,6 +106,23 @@ class SignatureTree:
         overlap = min(overlap, most_a, most_b)
         return 100 * overlap >= self.percent * (least_a + least_b - overlap)
 
+    def _compare(self, a: tuple[int, int], b: tuple[int, int]) -> None:
+        """Link the sets under two leaves, exactly where their bitmaps allow it."""
+        (bits_a, size_a, extra_a), (bits_b, size_b, extra_b) = self.leaves[a], self.leaves[b]
+        overlap = (bits_a @ bits_b.T).astype(int) + np.minimum(extra_a[:, None], extra_b)
+        overlap = np.minimum(overlap, np.minimum(size_a[:, None], size_b))
+        x, y = np.nonzero(100 * overlap >= self.percent * (size_a[:, None] + size_b - overlap))
+        x, y = x + a[0], y + b[0]
+        while len(x):
+            apart = self.label[x] != self.label[y]
+            x, y = x[apart], y[apart]
+            for i, j in zip(x.tolist(), y.tolist()):
+                if self._similar(i, j):
+                    self.links.append((self.order[i], self.order[j]))
+                    self.label[self.label == self.label[j]] = self.label[i]
+                    break
+                x, y = x[1:], y[1:]
+
     def _similar(self, a: int, b: int) -> bool:
         x, y = self.sets[a], self.sets[b]
         at = np.minimum(np.searchsorted(x, y), len(x) - 1)
@@ -116,21 +138,18 @@ class SignatureTree:
             labels = self.label[a[0] : a[1]]
             if (labels == self.label[b[0]]).all() and (self.label[b[0] : b[1]] == labels[0]).all():
                 continue
-            if a == b:
+            if a in self.leaves and b in self.leaves:
+                self._compare(a, b)
+            elif a == b:
                 middle = (a[0] + a[1]) // 2
                 left, right = (a[0], middle), (middle, a[1])
                 # The halves first, so that links inside them save work across.
                 pairs += [(left, right), (right, right), (left, left)]
             elif self._possible(a, b):
-                if a[1] - a[0] == b[1] - b[0] == 1:
-                    if self._similar(a[0], b[0]):
-                        self.links.append((self.order[a[0]], self.order[b[0]]))
-                        self.label[self.label == self.label[b[0]]] = self.label[a[0]]
-                else:
-                    if a[1] - a[0] < b[1] - b[0]:
-                        a, b = b, a
-                    middle = (a[0] + a[1]) // 2
-                    pairs += [((middle, a[1]), b), ((a[0], middle), b)]
+                if a in self.leaves or (b not in self.leaves and a[1] - a[0] < b[1] - b[0]):
+                    a, b = b, a
+                middle = (a[0] + a[1]) // 2
+                pairs += [((middle, a[1]), b), ((a[0], middle), b)]
         return self.links
 
 
