@@ -12,15 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Report times are exactly ``yyyy-MM-dd HH:mm:ss``; other forms are rejected.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  Text such as ``nan``, ``Infinity`` or ``1.5d`` is not a
 # number.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # Snapshot files are named data_24h_YYYYMMDD_HHMM.json after their pull time.
-SNAPSHOT_NAME_PATTERN = r"^data_24h_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})\.json$"
+SNAPSHOT_NAME_PATTERN = r"^data_24h_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})\.json\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -267,8 +267,10 @@ def snapshot_step(means: DataFrame, key: str = "country_code") -> DataFrame:
 
 def mean_improvement(steps: DataFrame, key: str = "country_code") -> DataFrame:
     """Mean of each key's non-NULL steps (NULL with one snapshot)."""
+    # Steps have two decimals; integer sums make equal means equal to the last bit.
+    total = F.sum(F.round(F.col("step") * 100).cast("long"))
     return steps.groupBy(key).agg(
-        F.avg("step").alias("improvement"), F.count(F.lit(1)).alias("n_snapshots")
+        F.try_divide(total, F.count("step") * 100).alias("improvement"), F.count(F.lit(1)).alias("n_snapshots")
     )
 
 

@@ -44,7 +44,6 @@ def weighted_points(df: DataFrame, lat: str = "latitude", lon: str = "longitude"
 
 
 POINTS_PER_FIT_PARTITION = 200_000
-MAX_FIT_PARTITIONS = 512
 
 
 class FitPoints:
@@ -59,7 +58,7 @@ class FitPoints:
     def __init__(self, points: DataFrame) -> None:
         counted = points.persist(StorageLevel.MEMORY_AND_DISK)
         n = counted.count()
-        parts = max(1, min(MAX_FIT_PARTITIONS, math.ceil(n / POINTS_PER_FIT_PARTITION)))
+        parts = max(1, math.ceil(n / POINTS_PER_FIT_PARTITION))
         assembler = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
         ordered = counted.repartition(parts, "latitude", "longitude").sortWithinPartitions("latitude", "longitude")
         self.features = assembler.transform(ordered).persist(StorageLevel.MEMORY_AND_DISK)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 1% keeps estimates well inside 5%.
-DISTINCT_RSD = 0.01
+# HyperLogLog registers as a power of two: exact for small groups, and well
+# inside 5% for large ones.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
@@ -24,7 +25,7 @@ def approx_distinct_per_key(df: DataFrame, key: str, targets: dict[str, str]) ->
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[
-            F.approx_count_distinct(column, DISTINCT_RSD).cast("double").alias(name)
+            F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double").alias(name)
             for name, column in targets.items()
         ],
     )

@@ -7,7 +7,9 @@ pushed-down filters.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airlens.sources.schema import HISTORY_COLUMNS
 
@@ -25,28 +27,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than cores.
+def stream_path(folder: str, pattern: str) -> str:
+    """A path for file streams: tables of ``folder`` whose names match ``pattern``.
 
-    Parsing the nested records is the costly per-row step.  A large history
-    has many more file splits than cores and is left as it is; a table of a
-    few big row groups would otherwise be parsed by a few tasks.
+    A stream reads a table stored as one file, or as a folder of part files,
+    only through a pattern; a plain name is turned into one.
     """
-    try:
-        target = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) plan scans
-        # on the server; leave the split count to it.
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
+    if not any(c in pattern for c in "*?[{"):
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
+    return f"{folder.rstrip('/')}/{pattern}"
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history of snapshot records, one row per array element of a file."""
-    return spread_small_scan(spark, read_table(spark, folder, SNAPSHOT_RECORDS).select(*HISTORY_COLUMNS))
+    return read_table(spark, folder, SNAPSHOT_RECORDS).select(*HISTORY_COLUMNS)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A written table, empty while nothing has been written to ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
