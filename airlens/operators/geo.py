@@ -228,45 +228,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest node.  Alternates large-star and small-star (Kiveris et al.,
     2014) until the edge set stops changing; each round is checkpointed to
     the shared folder so lineage stays short and a lost executor only
-    repeats one round.
+    repeats one round.  Every edge is held once, from its larger node.
     """
     shared_dir(edges.sparkSession)
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    e = e.checkpoint()
-    while True:
+
+    def state(e: DataFrame):
+        # Edges are distinct, so their number and hashes tell two sets apart.
+        return e.agg(
+            F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", "src"))
+        ).first()
+
+    e = edges.filter(F.col("src") != F.col("dst"))
+    e = e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    before, after = None, state(e)
+    while before != after:
         # Large star: connect every larger neighbour of u to u's smallest.
-        m = e.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
-        large = (
-            e.filter(F.col("dst") > F.col("src"))
-            .join(m, on="src")
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        )
-        large = large.unionByName(large.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        large = large.filter(F.col("src") != F.col("dst")).distinct()
+        m = _both_ways(e).groupBy("src").agg(F.min("dst").alias("m"))
+        m = m.select(F.col("src").alias("dst"), F.least("src", "m").alias("m"))
+        large = e.join(m, on="dst").select("src", F.col("m").alias("dst"))
         # Small star: connect u and its smaller neighbours to the smallest.
-        down = large.filter(F.col("dst") < F.col("src"))
-        ms = down.groupBy("src").agg(F.min("dst").alias("m"))
-        small = down.join(ms, on="src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        small = small.unionByName(ms.select("src", F.col("m").alias("dst")))
-        small = small.filter(F.col("src") != F.col("dst"))
-        small = small.unionByName(small.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-        small = small.checkpoint()
-        diff = (
-            small.withColumn("_new", F.lit(True))
-            .join(e.withColumn("_old", F.lit(True)), on=["src", "dst"], how="full_outer")
-            .filter(F.col("_new").isNull() | F.col("_old").isNull())
-        )
-        changed = diff.limit(1).count()
-        e = small
-        if changed == 0:
-            break
-    # ``e`` is symmetric, so every node of an edge appears as ``src``.
-    return e.groupBy("src").agg(F.min("dst").alias("m")).select(
-        F.col("src").alias("node"), F.least(F.col("src"), F.col("m")).alias("component")
+        m = large.groupBy("src").agg(F.min("dst").alias("m"))
+        small = large.join(m, on="src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        small = small.filter(F.col("src") != F.col("dst")).unionByName(m.withColumnRenamed("m", "dst"))
+        e = small.distinct().checkpoint()
+        before, after = after, state(e)
+    return _both_ways(e).groupBy("src").agg(F.min("dst").alias("m")).select(
+        F.col("src").alias("node"), F.least("src", "m").alias("component")
     )
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
 MAX_REFINE_LEVELS = 30
 # Two nodes whose point counts multiply to at most this are compared point
 # by point instead of being split further: a bounded amount of work.
