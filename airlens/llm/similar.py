@@ -191,8 +191,15 @@ def similar_groups(
 
     def link(block: pa.Table) -> pa.Table:
         codes = block["code"].combine_chunks()
-        links = SignatureTree([np.frombuffer(g, np.uint64) for g in block["grams"].to_pylist()], percent).join()
-        ends = [codes.take(pa.array([pair[i] for pair in links], pa.int64())) for i in (0, 1)]
+        tree = SignatureTree([np.frombuffer(g, np.uint64) for g in block["grams"].to_pylist()], percent)
+        tree.join()
+        # All that hang together point to their smallest code, which saves rounds later.
+        order = np.array(tree.order)
+        a, b = (np.asarray(codes.field(i))[order] for i in (0, 1))
+        at = np.lexsort((b, a, tree.label))
+        first = np.append(True, tree.label[at][1:] != tree.label[at][:-1])
+        least = at[np.flatnonzero(first)[np.cumsum(first) - 1]]
+        ends = [codes.take(pa.array(order[rows[~first]])) for rows in (at, least)]
         return pa.table(ends, names=["src", "dst"])
 
     keyed = docs.select(docs[key].alias("id"), docs[text].alias("text"), text_key(text).alias("key"))
@@ -234,7 +241,8 @@ def similar_groups(
     across = across.unionByName(rest.select("name", "part", "other", "code")).distinct().join(sets, "code")
     more = across.groupBy("name", "part", "other").applyInArrow(link, f"src {KEY}, dst {KEY}").checkpoint()
     if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+        stars = found.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        found = connected_components(stars.unionByName(more))
 
     classes = signed.groupBy("code").agg(F.min("id").alias("least"))
     classes = classes.join(found.withColumnRenamed("node", "code"), "code", "left")
