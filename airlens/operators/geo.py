@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -105,24 +106,20 @@ def assign_clusters(
 ) -> DataFrame:
     """Add one nearest-centre label column per model; NULL coordinates get NULL.
 
-    ``models`` maps label names to fitted models.  Labels are computed once
-    per distinct point and joined back, so the models run per point, not
-    per reading, and the input is joined only once.
+    ``models`` maps label names to fitted models, None where no points were
+    fitted, so that there is no centre to be nearest to.  Every row is
+    labelled in place, without a shuffle.
     """
-    pts = df.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude")).filter(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).distinct()
-    labels = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
+    known = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    point = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in (lat, lon)])
+    out = df.withColumn("_point", array_to_vector(point))
     for label, model in models.items():
         if model is None:
-            # No points were fitted, so there is no centre to be nearest to.
-            labels = labels.withColumn(label, F.lit(None).cast("int"))
+            out = out.withColumn(label, F.lit(None).cast("int"))
         else:
-            labels = model.copy().setPredictionCol(label).transform(labels)
-    labels = labels.select(
-        F.col("latitude").alias(lat), F.col("longitude").alias(lon), *[F.col(n).cast("int").alias(n) for n in models]
-    )
-    return df.join(labels, on=[lat, lon], how="left")
+            out = model.copy().setFeaturesCol("_point").setPredictionCol(label).transform(out)
+            out = out.withColumn(label, F.when(known, F.col(label)))
+    return out.drop("_point")
 
 
 def geo_kmeans(df: DataFrame, k: int, seed: int, label: str = "cluster_id") -> DataFrame:
@@ -280,6 +277,12 @@ def _box_distances(a: str, b: str) -> tuple[Column, Column]:
     return ny * ny + nx * nx, fy * fy + fx * fx
 
 
+def _cell(coordinate: str, side: float) -> Column:
+    """Number of the grid cell; a coordinate beyond 64-bit cells is its own cell."""
+    at = F.col(coordinate) / F.lit(float(side))
+    return F.when(F.abs(at) < F.lit(2.0**62), F.floor(at).cast("double")).otherwise(F.col(coordinate))
+
+
 def _nodes(points: DataFrame, side: float, level: int) -> DataFrame:
     """Quadtree nodes at ``level`` inside each top cell: key, parent key, box."""
     h = side / (2**level)
@@ -287,10 +290,10 @@ def _nodes(points: DataFrame, side: float, level: int) -> DataFrame:
         points.select(
             "cy",
             "cx",
-            F.floor(F.col("latitude") / h).cast("long").alias("iy"),
-            F.floor(F.col("longitude") / h).cast("long").alias("ix"),
-            F.floor(F.col("latitude") / (2 * h)).cast("long").alias("piy"),
-            F.floor(F.col("longitude") / (2 * h)).cast("long").alias("pix"),
+            _cell("latitude", h).alias("iy"),
+            _cell("longitude", h).alias("ix"),
+            _cell("latitude", 2 * h).alias("piy"),
+            _cell("longitude", 2 * h).alias("pix"),
             "latitude",
             "longitude",
         )
@@ -317,8 +320,8 @@ def _direct_links(pairs: DataFrame, celled: DataFrame, side: float, level: int,
         F.struct(
             "cy",
             "cx",
-            F.floor(F.col("latitude") / h).cast("long").alias("iy"),
-            F.floor(F.col("longitude") / h).cast("long").alias("ix"),
+            _cell("latitude", h).alias("iy"),
+            _cell("longitude", h).alias("ix"),
         ).alias("key"),
         "latitude",
         "longitude",
@@ -367,7 +370,7 @@ def _cell_edges(celled: DataFrame, eps: float, side: float, reach: int) -> DataF
         "a", "a_box", "b", "b_box", F.struct(F.col("a.cy").alias("ay"), F.col("a.cx").alias("ax"), F.col("b.cy").alias("by"), F.col("b.cx").alias("bx")).alias("top")
     )
     spark = celled.sparkSession
-    linked = spark.createDataFrame([], "top struct<ay:bigint,ax:bigint,by:bigint,bx:bigint>")
+    linked = spark.createDataFrame([], "top struct<ay:double,ax:double,by:double,bx:double>")
     level = 0
     while True:
         near2, far2 = _box_distances("a_box", "b_box")
@@ -391,8 +394,8 @@ def _cell_edges(celled: DataFrame, eps: float, side: float, reach: int) -> DataF
             F.struct(
                 "cy",
                 "cx",
-                F.floor(F.col("latitude") / h).cast("long").alias("iy"),
-                F.floor(F.col("longitude") / h).cast("long").alias("ix"),
+                _cell("latitude", h).alias("iy"),
+                _cell("longitude", h).alias("ix"),
             ).alias("key"),
         )
         inside = keyed.join(ends, on="key", how="left_semi").drop("key")
@@ -442,8 +445,8 @@ def density_clusters(points: DataFrame, eps: float = 5.0) -> DataFrame:
     celled = pts.select(
         "latitude",
         "longitude",
-        F.floor(F.col("latitude") / side).cast("long").alias("cy"),
-        F.floor(F.col("longitude") / side).cast("long").alias("cx"),
+        _cell("latitude", side).alias("cy"),
+        _cell("longitude", side).alias("cx"),
     ).checkpoint()
     cell_id = F.struct("cy", "cx")
     cross = _cell_edges(celled, eps, side, reach)

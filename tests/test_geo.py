@@ -295,3 +295,26 @@ def test_density_clusters_without_any_neighbours(spark):
     assert geo.largest_cluster(geo.density_clusters(lonely, 5.0)).count() == 0
     single = spark.createDataFrame([(1.0, 2.0)], "latitude double, longitude double")
     assert [(r["cluster_size"]) for r in geo.density_clusters(single, 5.0).collect()] == [1]
+
+
+def test_density_clusters_with_huge_coordinates(spark):
+    # Made-up coordinates far beyond any real place.
+    pts = spark.createDataFrame([(-1e20, 0.0), (1e300, 1e20), (0.0, 0.0), (0.0, 1.0)], "latitude double, longitude double")
+    got = {r["latitude"]: r["cluster_size"] for r in geo.density_clusters(pts, 5.0).collect()}
+    assert got == {-1e20: 1, 1e300: 1, 0.0: 2}
+
+
+def test_labels_need_no_shuffle_and_pass_over_missing_points(spark):
+    pts = spark.createDataFrame([(0.0, 0.0), (40.0, 40.0), (None, 1.0)], "latitude double, longitude double")
+    labelled = geo.assign_clusters(pts, {"c": geo.fit_kmeans(geo.weighted_points(pts), 2, 7), "none": None})
+    assert "Exchange" not in labelled._jdf.queryExecution().executedPlan().toString()
+    assert [(r["c"] is None, r["none"]) for r in labelled.orderBy("latitude").collect()] == [(True, None), (False, None), (False, None)]
+
+
+def test_largest_steps_of_labelled_points(spark):
+    # Made-up sums: region, snapshot, point, records and AQI total.
+    rows = [(2, 1, 1.0, 2.0, 1, 9), (2, 2, 1.0, 2.0, 3, 12), (1, 1, 5.0, 5.0, 2, 18), (1, 2, 5.0, 5.0, 1, 4), (1, 2, 6.0, 5.0, 3, 12)]
+    frame = spark.createDataFrame(rows, "region int, snapshot_ts int, latitude double, longitude double, n long, total long")
+    steps = geo_jobs.largest_steps(frame).collect()
+    assert [(r["region"], r["snapshot_ts"], r["improvement"]) for r in steps] == [(1, 1, 5.0), (2, 1, 5.0), (1, 2, None), (2, 2, None)]
+    assert (steps[2]["latitude"], steps[2]["aqi"]) == (5.75, 4.0)

@@ -13,6 +13,7 @@ from airlens.functions.parse import parse_time
 from airlens.operators.change import mean_improvement
 from airlens.plans import sketches
 from airlens.sources.landed import parse_with_flag
+from airlens.sources.sinks import read_csv, write_csv
 from airlens.sources.tables import read_written
 from airlens.streaming.ingest import ingest_snapshots
 
@@ -61,3 +62,19 @@ def test_sensor_counts_of_small_groups(spark, sf_dir):
     found = sketches.approx_sensor_counts(spark, sf_dir)
     column = next(c for c in found.columns if "sensor" in c)
     assert found.filter(F.col(column) <= 0).count() == 0
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    line = r'{"id": 1, "timestamp": "say \"latitude\": 1.50,", "location": {"latitude": 10.50, "altitude" : -0.0}}'
+    rows = [("data_24h_20250301_2300.json", 0, line), ("data_24h_20250301_2300.json", 1, '{"id": 2, "timestamp": 01}')]
+    frame = parse_with_flag(spark.createDataFrame(rows, "file_name string, seq long, line string"))
+    first, second = frame.orderBy("seq").collect()
+    assert (first["location"]["latitude"], first["location"]["altitude"]) == ("10.50", "-0.0")
+    assert first["timestamp"] == 'say "latitude": 1.50,' and not second["accepted"]
+
+
+def test_csv_keeps_text_as_it_is(spark):
+    texts = [" DE", "DE ", "", None, "two\nlines", 'a "quoted", part', "plain"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    path = write_csv(frame, tempfile.mkdtemp(prefix="csv-") + "/table")
+    assert [r["t"] for r in read_csv(spark, path, frame.schema).orderBy("i").collect()] == texts
