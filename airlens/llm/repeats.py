@@ -28,7 +28,7 @@ from airlens.session import new_run_dir
 # An anchor with more occurrences than this is not solved in one block.
 BLOCK_SEGMENTS = 5_000
 # Bytes of segments that are solved together.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 100_000
 
 
 @dataclass
@@ -123,8 +123,9 @@ def recurring_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
                 keys = np.asarray(part.column("a"))[owner[first]]
                 yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(keys)], names=["anchor", "a"])
 
-    found = docs.select("text", "key.a").mapInArrow(run, "anchor long, a long")
-    often = found.groupBy("anchor").count().filter("count > 1")
+    # One exchange serves the count and the join, as both read the same columns.
+    found = docs.select("text", "key.a").mapInArrow(run, "anchor long, a long").repartition("anchor")
+    often = found.groupBy("anchor").agg(F.count("a").alias("count")).filter("count > 1")
     hot = F.when(F.col("count") > BLOCK_SEGMENTS, F.col("anchor"))
     both = found.join(often.hint("shuffle_hash"), "anchor")
     return both.groupBy("a").agg(F.collect_set("anchor").alias("hits"), F.collect_set(hot).alias("hot"))
@@ -139,7 +140,7 @@ def cut_segments(texts: DataFrame, windows: Windows, content: bool) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, limit=500_000):
+            for part in slices(batch):
                 data, offsets = text_buffer(part.column("text"))
                 codes, starts, ends, owner = windows.units(data, offsets)
                 base = np.searchsorted(owner, np.arange(part.num_rows))
@@ -204,7 +205,7 @@ def solve_windows(segments: DataFrame, windows: Windows) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "content", 500_000):
+            for part in slices(batch, "content"):
                 codes, _, _, owner = windows.units(*text_buffer(part.column("content")))
                 n = max(0, len(codes) - windows.width + 1)
                 at = np.flatnonzero(owner[:n] == owner[windows.width - 1 :][:n])

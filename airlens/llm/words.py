@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-# Texts are worked on in slices of about so many bytes, which bounds memory.
-SLICE_BYTES = 2_000_000
+# Texts are worked on in slices of about so many bytes, which bounds memory and
+# keeps the arrays over a slice in the processor's cache.
+SLICE_BYTES = 100_000
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -37,11 +38,20 @@ BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 2**64)
 
 
+# Powers up to this exponent are computed once for all slices of a task.
+KEPT_POWERS = 2 * SLICE_BYTES
+kept_powers: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64."""
-    out = np.full(max(n, 1), base, dtype=np.uint64)
+    if n <= KEPT_POWERS and base in kept_powers:
+        return kept_powers[base][:n]
+    out = np.full(max(n, KEPT_POWERS), base, dtype=np.uint64)
     out[0] = 1
-    return np.multiply.accumulate(out)[:n]
+    out = np.multiply.accumulate(out)
+    kept_powers[base] = out[:KEPT_POWERS].copy()
+    return out[:n]
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
