@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,12 @@ def read_countries(countries: DataFrame) -> DataFrame:
         _empty_as_null(F.col("region")).alias("region"),
         _empty_as_null(F.col("sub_region")).alias("sub_region"),
     )
+
+
+def read_country_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The ISO 3166 list as a CSV file with a header, all text, ready for :func:`read_countries`.
+
+    Header names may be written with hyphens (``alpha-2``) or underscores.
+    """
+    listed = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+    return listed.toDF(*[name.strip().replace("-", "_") for name in listed.columns])
