@@ -63,6 +63,22 @@ runs AS (SELECT sensor_id, good, island, count(*) AS len FROM isl GROUP BY ALL)
 SELECT sensor_id, coalesce(max(len) FILTER (WHERE good), 0)::INTEGER AS max_streak FROM runs GROUP BY sensor_id
 """
 
+# Every day of each sensor's span, less the days with a reading.
+SENSOR_GAPS_SQL = f"""
+{SCORED_PREFIX},
+d AS (SELECT DISTINCT sensor_id, date FROM scored WHERE sensor_id IS NOT NULL AND date IS NOT NULL),
+span AS (
+  SELECT sensor_id, unnest(generate_series(min(date)::TIMESTAMP, max(date)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS date
+  FROM d GROUP BY sensor_id
+),
+missing AS (SELECT * FROM span ANTI JOIN d USING (sensor_id, date)),
+isl AS (
+  SELECT *, date - (row_number() OVER (PARTITION BY sensor_id ORDER BY date))::INTEGER AS island FROM missing
+)
+SELECT sensor_id, min(date) AS first_missing, max(date) AS last_missing, count(*)::INTEGER AS missing_days
+FROM isl GROUP BY sensor_id, island
+"""
+
 STREAK_HISTOGRAM_SQL = f"""
 WITH {STREAKS_CTE},
 m AS (SELECT sensor_id, max(streak) AS v FROM streaks GROUP BY sensor_id),
