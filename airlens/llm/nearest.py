@@ -3,7 +3,9 @@
 The trees are fitted on a bounded sample; every vector is then indexed in a
 leaf of each tree.  A query walks all trees through one priority queue, nearest
 split first, until it has enough leaves.  The vectors of those leaves are
-scored exactly and the best are kept.  Equal vectors are indexed once with
+scored exactly and the best are kept.  How many leaves are enough is measured:
+some of the queries are compared with the whole table, and their true
+neighbours tell how far a search has to go.  Equal vectors are indexed once with
 their smallest ids, so a vector that fills the table costs no more than a rare
 one.
 """
@@ -26,7 +28,11 @@ from airlens.sources.tables import read_table
 SAMPLE = 20_000
 TREES = 8
 LEAF_ROWS = 2_048
+# Leaves that a query searches at least, and the share of true neighbours that
+# it has to find; so many queries are compared with the whole table to see it.
 SEARCH_LEAVES = 32
+MIN_RECALL = 0.9
+PROBES = 256
 # A leaf is scored in parts of about this many vectors.
 PART_ROWS = 4_096
 
@@ -94,6 +100,69 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def true_neighbours(distinct: DataFrame, probes: np.ndarray, k: int) -> DataFrame:
+    """The ``k + 1`` best distinct vectors of each probe, out of all of them."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            there, copies = _matrix(batch.column("vector")), batch.column("copies").to_numpy()
+            close = probes @ there.T
+            at = np.argpartition(-close, min(k, len(there) - 1), axis=1)[:, : k + 1]
+            new = np.take_along_axis(close, at, axis=1), there[at], copies[at]
+            if top:
+                new = tuple(np.concatenate(pair, axis=1) for pair in zip(top, new))
+                at = np.argpartition(-new[0], min(k, new[0].shape[1] - 1), axis=1)[:, : k + 1]
+                new = tuple(values[np.arange(len(probes))[:, None], at] for values in new)
+            top = new
+        if top:
+            score, vector, copies = top
+            probe = np.repeat(np.arange(len(probes), dtype=np.int32), score.shape[1])
+            columns = [probe, score.ravel(), list(vector.reshape(len(probe), -1)), copies.ravel()]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["probe", "score", "vector", "copies"])
+
+    rows = distinct.select("vector", F.size("ids").alias("copies"))
+    order = Window.partitionBy("probe").orderBy(F.desc("score"))
+    found = rows.mapInArrow(best, "probe int, score double, vector array<double>, copies int")
+    return found.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= k + 1)
+
+
+def enough_leaves(forest: Forest, distinct: DataFrame, probes: np.ndarray, k: int) -> int:
+    """How many leaves a query must search to find ``MIN_RECALL`` of its ``k`` nearest rows.
+
+    The mean over the probes has to exceed it by three standard errors.
+    """
+    every = forest.trees * 2**forest.depth
+    if every <= SEARCH_LEAVES or not len(probes):
+        return SEARCH_LEAVES
+    near = true_neighbours(distinct, probes, k).orderBy("probe", "nth").collect()
+    leaves = forest.leaves(np.array([row["vector"] for row in near]))
+    turn = np.zeros((forest.trees, 2 ** (forest.depth + 1)), dtype=np.int64)
+    searched, left = -1, 0
+    needs = np.zeros((len(probes), k + 1), dtype=np.int64)
+    rows = np.zeros((len(probes), k + 1))
+    for row, leaf in zip(near, leaves):
+        probe = row["probe"]
+        if probe != searched:
+            searched, left = probe, k
+            order = np.array(forest.search(probes[probe], every))
+            turn[order[:, 0], order[:, 1]] = np.arange(1, every + 1)
+        # Copies of a vector are rows of their own; the probe itself is none.
+        copies = row["copies"] - np.array_equal(row["vector"], probes[probe])
+        needs[probe, row["nth"] - 1] = turn[np.arange(forest.trees), leaf].min()
+        rows[probe, row["nth"] - 1] = min(copies, left)
+        left -= min(copies, left)
+    rows /= np.maximum(rows.sum(axis=1, keepdims=True), 1)
+    rows, needs = rows[rows.any(axis=1)], needs[rows.any(axis=1)]
+    for enough in np.unique(np.maximum(needs, SEARCH_LEAVES)):
+        recall = (rows * (needs <= enough)).sum(axis=1)
+        if recall.mean() - 3 * recall.std() / len(recall) ** 0.5 >= MIN_RECALL:
+            return int(enough)
+    return SEARCH_LEAVES  # no probe has a neighbour
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding", seed: int = 0
 ) -> DataFrame:
@@ -127,20 +196,22 @@ def nearest_neighbours(
     sample = [r["vector"] for r in distinct.orderBy("code").limit(SAMPLE).select("vector").collect()]
     depth = int(np.log2(max(1, min(total / LEAF_ROWS, len(sample) / 8))))
     forest = Forest(np.array(sample, dtype=np.float64).reshape(len(sample), -1), TREES, depth, seed)
+    probes = rows.filter("query").orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(PROBES).select("vector").collect()
+    leaves = enough_leaves(forest, distinct, np.array([r["vector"] for r in probes], dtype=np.float64), k)
     parts = max(1, round(total / 2**depth / PART_ROWS))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = forest.leaves(_matrix(batch.column("vector")))
+            filed = forest.leaves(_matrix(batch.column("vector")))
             for tree in range(TREES):
-                at = [pa.array(np.full(len(leaves), tree, np.int32)), pa.array(leaves[:, tree].copy())]
+                at = [pa.array(np.full(len(filed), tree, np.int32)), pa.array(filed[:, tree].copy())]
                 yield pa.RecordBatch.from_arrays([*at, *batch.columns], names=["tree", "leaf", *batch.schema.names])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 some = batch.slice(start, 500)
-                found = [forest.search(v, SEARCH_LEAVES) for v in _matrix(some.column("vector"))]
+                found = [forest.search(v, leaves) for v in _matrix(some.column("vector"))]
                 row = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 at = np.array([pair for f in found for pair in f], dtype=np.int32).reshape(-1, 2)
                 taken = some.take(pa.array(row))

@@ -171,6 +171,20 @@ def test_nearest_neighbours_recall(spark):
     assert hits >= 0.9 * len(rows) and rows["query_id"].nunique() == 33
 
 
+def test_nearest_neighbours_recall_in_deep_trees(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF_ROWS", 16)  # 128 leaves a tree
+    table = np.random.default_rng(1).normal(size=(4000, 24)).astype(np.float32).astype(float)
+    table[3000:3030] = table[0]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    rows = nearest.nearest_neighbours(frame, F.col("vec_id") % 20 == 0, k=10).toPandas()
+    hits = 0
+    for query, found in rows.groupby("query_id"):
+        score = table @ table[query]
+        score[query] = -np.inf
+        hits += (found["score"] >= np.sort(score)[-10] - 1e-9).sum()
+    assert hits >= 0.9 * 200 * 10
+
+
 def test_stages_keep_columns_and_clean_texts(docs):
     one = stages.keep_one_of_similar(stages.keep_good(docs))
     cut = stages.cut_repeated_passages(one)
