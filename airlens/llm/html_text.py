@@ -6,13 +6,15 @@ counts the layouts and the contents found there.  Entropy over the host's
 pages gives each node an importance: a branch that looks and reads the same on
 every page is furniture, one that differs is content.  Branches of low
 importance are removed from each page, along with those that the markup itself
-names as menus, notices, adverts, forms or comments.
+names as menus, notices, adverts, forms or comments.  Copies of a page say
+nothing about what a site repeats, so pages of equal text count once.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from zlib import crc32
 
@@ -147,7 +149,11 @@ def main_text(html: str | None, low: set[int]) -> str:
     ``low`` holds the paths of unimportant branches of the page's host.  The
     article, what encloses it, and its own paragraphs are never such branches.
     """
-    blocks, elements = read_blocks(html or "")
+    return article_text(*read_blocks(html or ""), low)
+
+
+def article_text(blocks: list[tuple[str, list[Element]]], elements: list[Element], low: set[int]) -> str:
+    """:func:`main_text` of a page that is read already."""
     whole = not any(element.tag in ARTICLE and element.text and not element.furniture for element in elements)
 
     def unimportant(element: Element) -> bool:
@@ -165,27 +171,32 @@ def low_branches(pages: DataFrame) -> DataFrame:
 
     For each path: entropy of its layouts, and mean of one minus the entropy of
     each content over the pages that show it, both to the base of the path's
-    page count; they are weighted by ``DECAY`` to the number of layouts.
+    page count; they are weighted by ``DECAY`` to the number of layouts.  Pages
+    of a host with the same text, furniture aside, are one page here.
     """
+    kind = pa.list_(pa.struct([("path", pa.int64()), ("layout", pa.int64()), ("content", pa.int64())]))
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_html"):
-                rows = []
-                for host, html in zip(part.column("_host").to_pylist(), part.column("_html").to_pylist()):
+                codes, trees = [], []
+                for html in part.column("_html").to_pylist():
+                    blocks, elements = read_blocks(html or "")
                     merged: dict[int, tuple[int, int]] = {}
-                    for e in read_blocks(html or "")[1]:
+                    for e in elements:
                         if e.text and not e.furniture and e.tag not in CLOSED_BY_BLOCK:
                             layout, text = merged.get(e.path, (0, 0))
                             merged[e.path] = layout * 31 + e.layout & 0xFFFFFFFF, text * 31 + e.text & 0xFFFFFFFF
-                    rows += [(host, path, *node) for path, node in merged.items()]
-                columns = list(zip(*rows)) or [()] * 4
-                kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+                    text = article_text(blocks, elements, set()).encode("utf-8", "replace")
+                    codes.append(blake2b(text, digest_size=16).digest())
+                    trees.append([{"path": path, "layout": n[0], "content": n[1]} for path, n in sorted(merged.items())])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["_host", "path", "layout", "content"]
+                    [part.column("_host"), pa.array(codes, pa.binary()), pa.array(trees, kind)], names=["_host", "page", "nodes"]
                 )
 
-    tree = pages.select("_host", "_html").mapInArrow(nodes, "_host string, path long, layout long, content long")
+    schema = "_host string, page binary, nodes array<struct<path: bigint, layout: bigint, content: bigint>>"
+    distinct = pages.select("_host", "_html").mapInArrow(nodes, schema).groupBy("_host", "page").agg(F.min("nodes").alias("nodes"))
+    tree = distinct.select("_host", F.inline("nodes"))
     seen = tree.groupBy("_host", "path", "layout", "content").agg(F.count("*").alias("n"))
     node = ["_host", "path"]
     # One row per distinct layout and per distinct content of each node.

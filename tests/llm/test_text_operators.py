@@ -156,6 +156,20 @@ def test_page_text(spark):
     assert found[3] == "Story 3 & more\na b 3" and found[99] == ""
 
 
+def test_copies_of_a_page_keep_their_lists_and_tables(spark):
+    page = (
+        "<html><body><div class=links><ul><li>Home<li>About</ul></div><div class=story><div class=lead>Lead {0}</div>"
+        "<ul><li>first {0}<li>second</ul><table><tr><td>cell {0}</table></div><script>var seen = {1}</script>"
+    )
+    rows = [(i, f"http://copies.org/{i}", page.format("one", i)) for i in range(15)]
+    # Most of this host is one page; its own menu still repeats on every page.
+    rows += [(100 + i, f"http://most.org/{i}", page.format(max(i, 60), i)) for i in range(80)]
+    rows += [(200 + i, f"http://most.org/o{i}", page.format(f"other {i}", i).replace("class=story", "class=other")) for i in range(12)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == "Home\nAbout\nLead one\nfirst one\nsecond\ncell one" for i in range(15))
+    assert found[100] == "Lead 60\nfirst 60\nsecond\ncell 60"
+
+
 def test_nearest_neighbours_recall(spark):
     rng = np.random.default_rng(0)
     vectors = [v.tolist() for v in rng.normal(size=(600, 8))] + [[1.0] * 8] * 60 + [None, [0.0] * 8, [float("nan")] * 8]
