@@ -6,7 +6,8 @@ counts the layouts and the contents found there.  Entropy over the host's
 pages gives each node an importance: a branch that looks and reads the same on
 every page is furniture, one that differs is content.  Branches of low
 importance are removed from each page, along with those that the markup itself
-names as menus, notices, adverts, forms or comments.  Copies of a page say
+names as menus, notices, adverts, forms or comments.  Single paragraphs go by
+their text: one that most pages of the host repeat is a notice.  Copies of a page say
 nothing about what a site repeats, so pages of equal text count once.
 """
 
@@ -30,6 +31,10 @@ from airlens.sources.tables import read_table
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.2
 DECAY = 0.9
+# Share of a host's pages that make a paragraph a notice.
+NOTICE_SHARE = 0.8
+# Stands for the page itself among the paths; paragraphs are below it.
+PAGE = -1
 # Pages of one host are dealt into so many parts when they meet its branches.
 PARTS = 64
 
@@ -143,11 +148,17 @@ def read_blocks(html: str) -> tuple[list[tuple[str, list[Element]]], list[Elemen
     return blocks, elements
 
 
+def paragraph_code(text: str) -> int:
+    """What stands for a paragraph among the paths."""
+    return PAGE - 1 - crc32(text.encode("utf-8", "replace"))
+
+
 def main_text(html: str | None, low: set[int]) -> str:
     """The blocks of the article, or of the page if it has none, one a line.
 
-    ``low`` holds the paths of unimportant branches of the page's host.  The
-    article, what encloses it, and its own paragraphs are never such branches.
+    ``low`` holds the paths of unimportant branches of the page's host, and the
+    codes of paragraphs that it repeats.  The article and what encloses it are
+    never such branches.
     """
     return article_text(*read_blocks(html or ""), low)
 
@@ -163,6 +174,7 @@ def article_text(blocks: list[tuple[str, list[Element]]], elements: list[Element
         text
         for text, path in blocks
         if (whole or path[-1].article) and not path[-1].furniture and not any(map(unimportant, path))
+        and not (low and path[-1].tag == "p" and paragraph_code(text) in low)
     )
 
 
@@ -172,7 +184,8 @@ def low_branches(pages: DataFrame) -> DataFrame:
     For each path: entropy of its layouts, and mean of one minus the entropy of
     each content over the pages that show it, both to the base of the path's
     page count; they are weighted by ``DECAY`` to the number of layouts.  Pages
-    of a host with the same text, furniture aside, are one page here.
+    of a host with the same text, furniture aside, are one page here.  Codes of
+    paragraphs on ``NOTICE_SHARE`` of these pages are among the paths.
     """
     kind = pa.list_(pa.struct([("path", pa.int64()), ("layout", pa.int64()), ("content", pa.int64())]))
 
@@ -182,7 +195,8 @@ def low_branches(pages: DataFrame) -> DataFrame:
                 codes, trees = [], []
                 for html in part.column("_html").to_pylist():
                     blocks, elements = read_blocks(html or "")
-                    merged: dict[int, tuple[int, int]] = {}
+                    merged: dict[int, tuple[int, int]] = {PAGE: (0, 0)}
+                    merged |= {paragraph_code(text): (0, 0) for text, at in blocks if at[-1].tag == "p" and not at[-1].furniture}
                     for e in elements:
                         if e.text and not e.furniture and e.tag not in CLOSED_BY_BLOCK:
                             layout, text = merged.get(e.path, (0, 0))
@@ -198,6 +212,8 @@ def low_branches(pages: DataFrame) -> DataFrame:
     distinct = pages.select("_host", "_html").mapInArrow(nodes, schema).groupBy("_host", "page").agg(F.min("nodes").alias("nodes"))
     tree = distinct.select("_host", F.inline("nodes"))
     seen = tree.groupBy("_host", "path", "layout", "content").agg(F.count("*").alias("n"))
+    # A paragraph has one row here, so rare ones need not go on.
+    seen = seen.filter((F.col("path") >= PAGE) | (F.col("n") >= MIN_PAGES))
     node = ["_host", "path"]
     # One row per distinct layout and per distinct content of each node.
     kinds = seen.unpivot([*node, "n"], ["layout", "content"], "kind", "value")
@@ -214,7 +230,13 @@ def low_branches(pages: DataFrame) -> DataFrame:
     most = F.col("pages") * F.ln("pages")
     weight = F.pow(F.lit(DECAY), F.col("layouts"))
     importance = (1 - weight) * (1 - F.col("layout_sum") / most) + weight * (1 - F.col("content_sum") / most)
-    return sums.filter(importance < MIN_IMPORTANCE).groupBy("_host").agg(F.collect_set("path").alias("_low"))
+    # Pages and paragraphs have one layout and one content, so their importance is 0.
+    low = sums.filter(importance < MIN_IMPORTANCE).groupBy("_host").agg(
+        F.collect_list(F.struct("path", "pages")).alias("found"), F.max(F.when(F.col("path") == PAGE, F.col("pages"))).alias("all")
+    )
+    often = F.col("all") * NOTICE_SHARE
+    removed = F.filter("found", lambda x: (x["path"] > PAGE) | ((x["path"] < PAGE) & (x["pages"] >= often)))
+    return low.select("_host", removed["path"].alias("_low"))
 
 
 def extract_text(pages: DataFrame, carry: tuple[str, ...] = ("page_id", "url"), url: str = "url", html: str = "html") -> DataFrame:

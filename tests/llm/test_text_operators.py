@@ -170,6 +170,13 @@ def test_copies_of_a_page_keep_their_lists_and_tables(spark):
     assert found[100] == "Lead 60\nfirst 60\nsecond\ncell 60"
 
 
+def test_notices_among_the_paragraphs_of_articles(spark):
+    page = "<body><article><h1>News</h1><p>Story {0}</p><p>{1}</p><p>All rights reserved.</p></article>"
+    rows = [(i, f"http://h.org/{i}", page.format(i, "Often said." if i % 2 else "")) for i in range(30)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "News\nStory 3\nOften said." and found[4] == "News\nStory 4"
+
+
 def test_nearest_neighbours_recall(spark):
     rng = np.random.default_rng(0)
     vectors = [v.tolist() for v in rng.normal(size=(600, 8))] + [[1.0] * 8] * 60 + [None, [0.0] * 8, [float("nan")] * 8]
