@@ -148,7 +148,7 @@ def row_number_over(df: DataFrame, order: list[Column], name: str = "rank") -> D
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
         tagged.join(F.broadcast(offsets), on="_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+        .withColumn(name, F.col("_offset") + F.col("_pos") + 1)
         .drop("_pid", "_pos", "_offset")
     )
 
@@ -200,7 +200,7 @@ def rank_change_from_sums(
     if bounded_keys:
         ranked = deltas.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     else:
-        ranked = row_number_over(deltas, order)
+        ranked = row_number_over(deltas, order).withColumn("rank", F.col("rank").cast("int"))
     return ranked.select(
         "rank",
         key,
