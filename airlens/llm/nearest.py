@@ -171,7 +171,8 @@ def nearest_neighbours(
     Nearness is the largest inner product in double precision; ties go to the
     smaller id.  A query's own row is no candidate, but another row with the
     same id is.  Unusable vectors, and those of another length than most, take
-    no part.  Other columns are not read.
+    no part; without a usable query there are no rows.  Other columns are not
+    read.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
@@ -192,11 +193,14 @@ def nearest_neighbours(
     queries = rows.filter("query").select("code", "id")
     asked = distinct.join(queries.select("code").distinct(), "code", "left_semi").select("code", "vector")
 
+    probes = rows.filter("query").orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(PROBES).select("vector").collect()
+    if not probes:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
     total = distinct.count()
     sample = [r["vector"] for r in distinct.orderBy("code").limit(SAMPLE).select("vector").collect()]
     depth = int(np.log2(max(1, min(total / LEAF_ROWS, len(sample) / 8))))
     forest = Forest(np.array(sample, dtype=np.float64).reshape(len(sample), -1), TREES, depth, seed)
-    probes = rows.filter("query").orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(PROBES).select("vector").collect()
     leaves = enough_leaves(forest, distinct, np.array([r["vector"] for r in probes], dtype=np.float64), k)
     parts = max(1, round(total / 2**depth / PART_ROWS))
 

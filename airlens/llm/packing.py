@@ -22,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlens.llm.bpe import PATTERN, RANK_FILE, read_ranks, tokenizer_folder
+from airlens.llm.bpe import RANK_FILE, read_ranks, tokenizer_folder
+from airlens.llm.coder import TextCoder
 from airlens.llm.words import slices
 from airlens.session import new_run_dir
 from airlens.sources.tables import read_table
@@ -53,19 +53,14 @@ def cut_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding(
-            "ranks",
-            pat_str=PATTERN,
-            mergeable_ranks={token: i for i, token in enumerate(tokens)},
-            special_tokens={END_OF_TEXT: len(tokens)},
-        )
+        coder = TextCoder(tokens, {END_OF_TEXT: len(tokens)})
         seen = np.zeros(capacity + 1, dtype=np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
             for few in slices(batch, "_text"):
                 rows = []
                 for row, value in enumerate(few.column("_text").to_pylist()):
-                    ids = np.array([*coder.encode(value or "", allowed_special="all"), SEPARATOR], dtype="<u4")
+                    ids = np.append(coder.encode(value or ""), np.uint32(SEPARATOR)).astype("<u4")
                     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                     for piece, end in enumerate(ends):
                         start = max(0, end - capacity) if piece else 0

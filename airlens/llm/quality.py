@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airlens.llm.words import (
     SPACE,
@@ -129,8 +130,8 @@ def quality_rules(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), text: s
                 yield pa.RecordBatch.from_arrays(columns, names=[*carry, *found])
 
     rows = docs.select(*carry, docs[text].alias("_text"))
-    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carry)
-    return rows.mapInArrow(run, f"{schema}, {MEASURES}")
+    schema = StructType([*(rows.schema[c] for c in carry), *StructType.fromDDL(MEASURES)])
+    return rows.mapInArrow(run, schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

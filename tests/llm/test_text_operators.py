@@ -206,6 +206,28 @@ def test_nearest_neighbours_recall_in_deep_trees(spark, monkeypatch):
     assert hits >= 0.9 * 200 * 10
 
 
+def test_nearest_neighbours_without_vectors(spark):
+    frame = spark.createDataFrame([(20, None), (40, [0.0, 0.0])], "vec_id long, embedding array<double>")
+    assert nearest.nearest_neighbours(frame, F.col("vec_id") % 20 == 0).count() == 0
+    assert nearest.nearest_neighbours(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_long_white_space_is_packed_whole(spark):
+    text = "a" + " " * 1_000_000 + "b" + "\n" * 1_000_000
+    rows = packing.pack_texts(spark.createDataFrame([(1, text)], "doc_id long, text string")).toPandas().sort_values("piece")
+    assert rows["start"].tolist() == (rows["length"].cumsum() - rows["length"]).tolist()
+
+
+def test_stages_take_columns_of_any_name(docs):
+    names = ["n_words", "kept", "_text", "_text_key", "text_key", "row", "new_text", "group"]
+    odd = docs.withColumns({name: F.col("doc_id") for name in names})
+    cut = stages.cut_repeated_passages(stages.keep_one_of_similar(stages.keep_good(odd)))
+    plain = stages.cut_repeated_passages(stages.keep_one_of_similar(stages.keep_good(docs)))
+    assert cut.columns == odd.columns
+    assert all(row[name] == row["doc_id"] for row in cut.collect() for name in names)
+    assert sorted(cut.select(*docs.columns).collect(), key=str) == sorted(plain.collect(), key=str)
+
+
 def test_stages_keep_columns_and_clean_texts(docs):
     one = stages.keep_one_of_similar(stages.keep_good(docs))
     cut = stages.cut_repeated_passages(one)
