@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airlens.session import new_run_dir
 from airlens.sources.schema import HISTORY_COLUMNS
 
 SNAPSHOT_RECORDS = "snapshot_records"
@@ -53,6 +54,13 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in the shared folder, for steps that read it more than once."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Landed snapshot text not yet in the history, one row per element."""
     return read_table(spark, folder, LANDED_LINES).select("file_name", "landed_at", "seq", "line")
