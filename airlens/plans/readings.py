@@ -35,12 +35,12 @@ def scored_readings_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def by_date(readings: DataFrame) -> DataFrame:
-    """Cluster readings by date before a date-partitioned write.
+    """Gather readings by date before a date-partitioned write.
 
-    A date holds at most one reading per sensor, so each date fits one
-    task, and every date folder gets one file instead of one per task.
+    A date folder gets few files instead of one per task; Spark splits a date
+    that is too large for one task and joins small ones.
     """
-    return readings.repartition("date")
+    return readings.hint("rebalance", "date")
 
 
 def clean_readings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
