@@ -13,7 +13,7 @@ from airlens.session import new_run_dir
 from airlens.sources.landed import parse_with_flag
 from airlens.sources.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, RECORD_COLUMNS
 from airlens.sources.sinks import read_json, write_json, write_parquet
-from airlens.sources.store import LEDGER_COLUMNS, STORE_COLUMNS, build_store, merge_landed
+from airlens.sources.store import RecordStore
 from airlens.sources.tables import read_history, read_landed
 
 STATUS = "status"
@@ -60,19 +60,13 @@ def archive_raw(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 def merge_landed_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the history and the accepted landed records into a record store.
 
-    The store is built from the history, then the landed lines are merged;
-    the merge is repeated with the same lines to show that it adds nothing.
-    Each version of the store and ledger is written before the next merge
-    reads it, which also cuts the lineage.
+    A later call with the same ``out_dir`` goes on with its store and adds only
+    landed lines that it does not hold yet.
     """
     path = out_dir or new_run_dir(spark, "merge_landed_records")
-    accepted, _ = parse_landed_to(spark, read_landed(spark, folder), f"{path}/landed")
-    store = build_store(read_history(spark, folder))
-    ledger = accepted.select(*LEDGER_COLUMNS).limit(0)
-    for version in (1, 2):
-        store, ledger = merge_landed(store, ledger, accepted)
-        write_parquet(store, f"{path}/store/v{version}")
-        write_parquet(ledger, f"{path}/ledger/v{version}")
-        store = spark.read.schema(store.schema).parquet(f"{path}/store/v{version}")
-        ledger = spark.read.schema(ledger.schema).parquet(f"{path}/ledger/v{version}")
-    return store.select(*STORE_COLUMNS)
+    store = RecordStore(spark, f"{path}/store")
+    if store.is_new():
+        store.add_history(read_history(spark, folder))
+    parsed = parse_with_flag(read_landed(spark, folder))
+    store.merge(parsed.filter("accepted").select(*HISTORY_COLUMNS, "seq"))
+    return store.records()

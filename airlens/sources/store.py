@@ -5,31 +5,43 @@ earliest snapshot file (file names sort by pull time), that file's name and
 the number of copies seen.  A ledger of merged landed lines, keyed by
 ``(file_name, seq)``, makes merging the same lines again a no-op.
 
-Merging is a pure function of (store, ledger, new records).  Only ids
-with new lines are recomputed, by one aggregate over their store rows and
-the new rows (reduced map-side, however many copies an id has); the rest
-of the store passes through.
+Records lie in folders by a hash of their id.  A merge reads only the folders
+of the ids it brings and writes only the records it changes, as one more entry
+of a change log, so its cost follows the new lines and not the store.  It counts
+once store, ledger and a closing note are written; whatever a stopped merge left
+is passed over and written again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from airlens.sources.schema import RECORD_COLUMNS
+from airlens.sources.changelog import BATCH, ChangeLog, read_log, write_changes
+from airlens.sources.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from airlens.sources.tables import written_once
 
 STORE_COLUMNS = [*RECORD_COLUMNS, "first_file", "copies"]
 LEDGER_COLUMNS = ["file_name", "seq"]
+BUCKET = "bucket"
+# Folders of a store.  A store keeps the number it was made with; aim at about a
+# gigabyte a folder.
+BUCKETS = 64
 
-
-def records_as_store_rows(records: DataFrame) -> DataFrame:
-    """History records (with ``file_name``) as store rows of one copy each."""
-    return records.select(
-        *RECORD_COLUMNS, F.col("file_name").alias("first_file"), F.lit(1).cast("bigint").alias("copies")
-    )
+STORE_SCHEMA = T.StructType(
+    [
+        *RECORD_SCHEMA.fields,
+        T.StructField("first_file", T.StringType()),
+        T.StructField("copies", T.LongType()),
+        T.StructField(BUCKET, T.IntegerType()),
+    ]
+)
+LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("seq", T.LongType())])
 
 
-def _collapse(rows: DataFrame) -> DataFrame:
+def collapse(rows: DataFrame) -> DataFrame:
+    """One row per id from store rows: the earliest copy, and the copies of all."""
     fields = [c for c in RECORD_COLUMNS if c != "id"]
     earliest = F.min_by(F.struct(*fields, "first_file"), F.col("first_file"))
     return (
@@ -40,30 +52,56 @@ def _collapse(rows: DataFrame) -> DataFrame:
     )
 
 
-def build_store(history: DataFrame) -> DataFrame:
-    """A store from history records; every row counts as a copy."""
-    return _collapse(records_as_store_rows(history))
-
-
-def merge_landed(
-    store: DataFrame, ledger: DataFrame, landed: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert accepted landed records into ``store``; returns (store, ledger).
-
-    ``landed`` holds record columns plus ``file_name`` and ``seq``.  Lines
-    already in ``ledger`` are skipped and each new line counts once, so
-    merging the same lines again changes nothing.
-    """
-    new_lines = landed.join(ledger, on=LEDGER_COLUMNS, how="left_anti").dropDuplicates(LEDGER_COLUMNS)
-    # Only ids with new lines change: their store rows and the new rows are
-    # collapsed together; every other store row passes through untouched,
-    # so a merge does not re-aggregate the whole store.
-    touched = new_lines.select(F.col("id").alias("_tid")).distinct()
-    # NULL is an id like any other here (it groups as one), so match it too.
-    same_id = F.col("id").eqNullSafe(F.col("_tid"))
-    kept = store.join(touched, same_id, how="left_anti")
-    changed = _collapse(
-        store.join(touched, same_id, how="left_semi").unionByName(records_as_store_rows(new_lines))
-    )
-    merged = kept.unionByName(changed)
-    return merged, ledger.unionByName(new_lines.select(*LEDGER_COLUMNS))
+def single_copies(records: DataFrame) -> DataFrame:
+    """Records with their ``file_name`` as store rows of one copy each."""
+    return records.select(*RECORD_COLUMNS, F.col("file_name").alias("first_file"), F.lit(1).cast("bigint").alias("copies"))
+
+
+class RecordStore:
+    """The store below ``path``; empty until the first merge."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.spark, self.path, self.buckets = spark, path, buckets
+        self.log = ChangeLog(spark, f"{path}/records", STORE_SCHEMA, ["id", BUCKET], (BUCKET,))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")
+
+    def _last_merge(self) -> int:
+        return read_log(self.spark, f"{self.path}/merges", T.StructType()).agg(F.max(BATCH)).first()[0] or 0
+
+    def _write(self, changed: DataFrame, ledger: DataFrame, number: int) -> None:
+        self.log.write(changed.withColumn(BUCKET, self._bucket()), number)
+        write_changes(ledger, f"{self.path}/ledger", number)
+        write_changes(self.spark.range(1), f"{self.path}/merges", number)
+
+    def is_new(self) -> bool:
+        return self._last_merge() == 0
+
+    def add_history(self, history: DataFrame) -> None:
+        """Start a new store from history records; every row counts as a copy."""
+        if not self.is_new():
+            raise ValueError(f"The store in {self.path} is not new")
+        self._write(collapse(single_copies(history)), self.spark.createDataFrame([], LEDGER_SCHEMA), 1)
+
+    def merge(self, landed: DataFrame) -> None:
+        """Upsert accepted landed records: record columns, ``file_name`` and ``seq``.
+
+        Each line counts once by ``(file_name, seq)``, in this merge and all
+        earlier ones.  Without a new line nothing is written.  NULL is an id like
+        any other.
+        """
+        last = self._last_merge()
+        ledger = read_log(self.spark, f"{self.path}/ledger", LEDGER_SCHEMA).filter(F.col(BATCH) <= last)
+        new = landed.join(ledger, LEDGER_COLUMNS, "left_anti").dropDuplicates(LEDGER_COLUMNS)
+        new = written_once(new.withColumn(BUCKET, self._bucket()), "new_records")
+        if new.isEmpty():
+            return
+        known = self.log.latest(last, among=new.select(BUCKET).distinct())
+        ids = new.select(F.col("id").alias("_id")).distinct()
+        known = known.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi").select(*STORE_COLUMNS)
+        self._write(collapse(known.unionByName(single_copies(new))), new.select(*LEDGER_COLUMNS), last + 1)
+
+    def records(self) -> DataFrame:
+        """Every record id once, after the last complete merge."""
+        return self.log.latest(self._last_merge()).select(*STORE_COLUMNS)

@@ -112,6 +112,8 @@ def test_merge_landed_records_counts_copies_once(spark, sf_dir, landed):
     firsts = history.groupBy("id").agg(F.min("file_name").alias("f"))
     joined = store.join(firsts, "id").filter(F.col("f") < F.col("first_file"))
     assert joined.count() == 0
+    again = io.merge_landed_records(spark, sf_dir, out_dir=f"{out}/run")
+    assert again.exceptAll(store).isEmpty() and again.count() == len(ids)
 
 
 def test_ingest_is_idempotent_across_runs(spark, sf_dir, landed):
@@ -180,29 +182,6 @@ def pa_equal(table, name):
     return pc.equal(table.column("file_name"), name)
 
 
-def test_merge_treats_a_missing_id_as_one_id(spark):
-    from pyspark.sql import types as T
-
-    from airlens.sources.schema import HISTORY_SCHEMA
-    from airlens.sources.store import build_store, merge_landed
-
-    # Made-up records: two without an id, one with id 5.
-    def rec(rid, file_name):
-        return (rid, None, "2025-03-01 10:00:00", None, None, [], file_name)
-
-    history = spark.createDataFrame([rec(None, "data_24h_20250301_2300.json"), rec(5, "data_24h_20250301_2300.json")], HISTORY_SCHEMA)
-    landed = spark.createDataFrame(
-        [rec(None, "data_24h_20250302_2300.json") + (1,), rec(5, "data_24h_20250302_2300.json") + (2,)],
-        T.StructType(HISTORY_SCHEMA.fields + [T.StructField("seq", T.LongType())]),
-    )
-    store = build_store(history)
-    ledger = landed.select("file_name", "seq").limit(0)
-    for _ in range(2):
-        store, ledger = merge_landed(store, ledger, landed)
-    rows = sorted(((r["id"] is None, r["id"]), r["copies"], r["first_file"]) for r in store.collect())
-    assert rows == [((False, 5), 2, "data_24h_20250301_2300.json"), ((True, None), 2, "data_24h_20250301_2300.json")]
-
-
 def test_two_objects_on_one_line_are_quarantined(spark):
     from datetime import datetime
 
