@@ -420,18 +420,47 @@ def _cell_edges(celled: DataFrame, eps: float, side: float, reach: int) -> DataF
     )
 
 
-def density_clusters(points: DataFrame, eps: float = 5.0) -> DataFrame:
-    """Density clusters with ``min_samples = 2`` (counting the point itself).
-
-    ``points`` has distinct ``latitude, longitude`` (plain degrees, no
-    wrap).  Two points are neighbours within Euclidean distance ``eps``;
-    clusters are the connected components with two or more points, named by
-    their smallest point.  A grid of side ``eps / sqrt(2)`` makes every cell
-    a clique, so cells are the graph nodes.  Edges between nearby cells come
-    from a dual-tree refinement of their point boxes (:func:`_cell_edges`),
-    which never compares all point pairs of two dense cells.  Returns
-    ``latitude, longitude, cluster_latitude, cluster_longitude,
-    cluster_size`` (NULL name and size 1 for noise).
+def _near_points(some: DataFrame, celled: DataFrame, eps: float, reach: int) -> DataFrame:
+    """``latitude, longitude`` of ``some`` with each ``other`` row of ``celled`` within ``eps``, itself included."""
+    steps = F.array(*[F.lit(float(step)) for step in range(-reach, reach + 1)])
+    asking = some.select("latitude", "longitude", "cy", "cx").withColumn("_dy", F.explode(steps)).withColumn("_dx", F.explode(steps))
+    asking = asking.select("latitude", "longitude", (F.col("cy") + F.col("_dy")).alias("cy"), (F.col("cx") + F.col("_dx")).alias("cx"))
+    others = celled.select("cy", "cx", F.struct(*[c for c in celled.columns if c not in ("cy", "cx")]).alias("other"))
+    apart2 = (F.col("latitude") - F.col("other.latitude")) ** 2 + (F.col("longitude") - F.col("other.longitude")) ** 2
+    return asking.join(others, ["cy", "cx"]).filter(apart2 <= eps * eps).select("latitude", "longitude", "other")
+
+
+def _core_points(celled: DataFrame, eps: float, reach: int, min_samples: int) -> tuple[DataFrame, DataFrame]:
+    """Points with ``min_samples`` points within ``eps``, and the rest.
+
+    All points of a cell are near each other, so a cell with ``min_samples``
+    points holds core points only.  Just the points of other cells are compared
+    with those around them: fewer than ``min_samples`` for each of the few cells
+    near a point, however dense that point's own cell is.
+    """
+    crowded = celled.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_samples).drop("_n")
+    sparse = celled.join(crowded, ["cy", "cx"], "left_anti")
+    counted = _near_points(sparse, celled, eps, reach).groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("_n"))
+    judged = sparse.join(counted, ["latitude", "longitude"]).select(*celled.columns, "_n").checkpoint()
+    core = celled.join(crowded, ["cy", "cx"], "left_semi").select(*celled.columns)
+    few = F.col("_n") < min_samples
+    return core.unionByName(judged.filter(~few).drop("_n")).checkpoint(), judged.filter(few).drop("_n")
+
+
+def density_clusters(points: DataFrame, eps: float = 5.0, min_samples: int = 2) -> DataFrame:
+    """Density clusters of distinct ``latitude, longitude`` (plain degrees, no wrap).
+
+    A core point has at least ``min_samples`` points within Euclidean distance
+    ``eps``, itself included.  Core points near each other, directly or through
+    others, form a cluster, named by its smallest core point.  Any other point
+    joins the cluster of a core point near it, of several the one whose name is
+    smallest, or is noise.
+
+    A grid of side ``eps / sqrt(2)`` makes every cell a clique, so cells are the
+    graph nodes.  Edges between nearby cells come from a dual-tree refinement of
+    their point boxes (:func:`_cell_edges`), which never compares all point pairs
+    of two dense cells.  Returns ``latitude, longitude, cluster_latitude,
+    cluster_longitude, cluster_size`` (NULL name and size 1 for noise).
     """
     side = eps / math.sqrt(2.0)
     reach = math.ceil(eps / side)  # neighbouring cells that can hold a neighbour
@@ -448,20 +477,24 @@ def density_clusters(points: DataFrame, eps: float = 5.0) -> DataFrame:
         _cell("latitude", side).alias("cy"),
         _cell("longitude", side).alias("cx"),
     ).checkpoint()
+    # With two samples any neighbour makes a core point: components tell them
+    # from noise by their size.
+    core, rest = (celled, None) if min_samples <= 2 else _core_points(celled, eps, reach, min_samples)
     cell_id = F.struct("cy", "cx")
-    cross = _cell_edges(celled, eps, side, reach)
-    cell_sizes = celled.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("n"))
-    comps = connected_components(cross)
-    by_cell = cell_sizes.select(cell_id.alias("node"), "n").join(comps, on="node", how="left").select(
-        "node", "n", F.coalesce(F.col("component"), F.col("node")).alias("component")
-    )
-    members = celled.select("latitude", "longitude", cell_id.alias("node")).join(by_cell, on="node")
-    comp_stats = members.groupBy("component").agg(
-        F.count(F.lit(1)).alias("cluster_size"),
-        F.min(F.struct("latitude", "longitude")).alias("name"),
-    )
-    labelled = members.join(comp_stats, on="component")
-    is_cluster = F.col("cluster_size") >= 2
+    comps = connected_components(_cell_edges(core, eps, side, reach))
+    cells = core.select(cell_id.alias("node")).distinct().join(comps, on="node", how="left")
+    cells = cells.select("node", F.coalesce("component", "node").alias("component"))
+    members = core.select("latitude", "longitude", "cy", "cx", cell_id.alias("node")).join(cells, on="node").drop("node")
+    names = members.groupBy("component").agg(F.min(F.struct("latitude", "longitude")).alias("name"))
+    named = members.join(names, on="component").select("latitude", "longitude", "name", "cy", "cx")
+    if rest is not None:
+        named = named.checkpoint()
+        joined = _near_points(rest, named, eps, reach).groupBy("latitude", "longitude").agg(F.min("other.name").alias("name"))
+        named = named.drop("cy", "cx").unionByName(rest.select("latitude", "longitude").join(joined, ["latitude", "longitude"], "left"))
+    sizes = named.filter("name IS NOT NULL").groupBy("name").agg(F.count(F.lit(1)).alias("cluster_size"))
+    labelled = named.join(sizes, on="name", how="left")
+    # A core point keeps its cluster even where others took the points near it.
+    is_cluster = F.col("cluster_size") >= (min_samples if rest is None else 1)
     return labelled.select(
         "latitude",
         "longitude",

@@ -194,6 +194,36 @@ def test_density_clusters_near_the_radius(spark):
     _check(spark, points, 5.0)
 
 
+@pytest.mark.parametrize("min_samples", [1, 2, 3, 5])
+def test_density_clusters_with_core_and_border_points(spark, min_samples):
+    rng = np.random.default_rng(min_samples)
+    chains = np.concatenate([np.arange(0, 40, 1.0)[:, None] * [1, 0.5], np.arange(0, 40, 2.5)[:, None] * [0.2, 1] + [50, 0]])
+    dense = rng.normal(0, 0.2, size=(120, 2)) + np.array([-30.0, -20.0])
+    ring = np.array([[np.cos(t), np.sin(t)] for t in rng.uniform(0, 7, 30)]) * 3.01 + np.array([-30.0, -20.0])
+    points = np.unique(np.concatenate([rng.uniform(-60, 60, size=(150, 2)), chains, dense, ring]).round(3), axis=0)
+    near = ((points[:, None] - points[None]) ** 2).sum(axis=2) <= 9.0
+    core = near.sum(axis=1) >= min_samples
+
+    names = [tuple(p) if is_core else None for p, is_core in zip(points.tolist(), core)]
+    changed = True
+    while changed:
+        changed = False
+        for i in np.flatnonzero(core):
+            smallest = min(names[j] for j in np.flatnonzero(near[i] & core))
+            changed |= smallest != names[i]
+            names[i] = smallest
+    for i in np.flatnonzero(~core):
+        names[i] = min((names[j] for j in np.flatnonzero(near[i] & core)), default=None)
+
+    frame = spark.createDataFrame(points.tolist(), "latitude double, longitude double")
+    found = {(r["latitude"], r["longitude"]): r for r in geo.density_clusters(frame, 3.0, min_samples).collect()}
+    assert len(found) == len(points) and len(set(names)) > 2
+    for point, name in zip(points.tolist(), names):
+        row = found[tuple(point)]
+        size = names.count(name) if name else 1
+        assert ((row["cluster_latitude"], row["cluster_longitude"]), row["cluster_size"]) == (name or (None, None), size)
+
+
 def test_density_clusters_fall_back_to_points_when_refinement_stops(spark, monkeypatch):
     monkeypatch.setattr(geo, "MAX_REFINE_LEVELS", 1)
     rng = np.random.default_rng(9)
