@@ -41,7 +41,7 @@ PARTS = 64
 # Elements whose content is no text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "option", "button", "object", "canvas", "head"}
 RAW_TEXT = {"script", "style", "noscript", "template", "textarea", "title", "iframe"}
-FURNITURE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
+FURNITURE = {"nav", "header", "footer", "aside", "dialog", "menu"}
 ARTICLE = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
@@ -61,28 +61,47 @@ NAMED = re.compile(
     r"share|sharing|social|related|search|login|toolbar|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus)(?:$|[\s_-])", re.IGNORECASE)
+# An unclosed tag or quote lasts to the end of the page, as in a browser, so no
+# part of a page is read twice.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)", re.DOTALL
+)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
 SPACES = re.compile(r"\s+")
 
 
 class Element:
-    """An open element: where it stands in the style tree and what it means."""
+    """An open element: where it stands in the style tree and what it means.
+
+    Some elements are furniture by their tag, as are comments.  Others only have
+    a name that says so, or are forms; as pages often wrap all they hold in such
+    an element, :meth:`judge` decides once the page is read.
+    """
 
-    __slots__ = ("tag", "path", "furniture", "article", "layout", "text")
+    __slots__ = ("tag", "path", "parent", "article", "dropped", "named", "furniture", "size", "holds_main", "layout", "text")
 
-    def __init__(self, tag: str, names: str, parent: Element | None):
-        style = tag + "".join("." + name for name in sorted(names.split()))
-        self.tag = tag
+    def __init__(self, tag: str, names: str, anchor: str, parent: Element | None):
+        style = tag + "".join("." + name for name in sorted([*names.split(), *anchor.split()]))
+        self.tag, self.parent = tag, parent
         self.path = crc32(style.encode(), parent.path if parent else 0)
         self.article = tag in ARTICLE or bool(parent and parent.article)
         inner_header = tag == "header" and self.article
         if self.article:  # a header inside the article holds its title
             names = names.replace("header", "")
-        named = tag not in ARTICLE and tag not in ("html", "body") and bool(NAMED.search(names))
-        marked = tag in RAW or named or (tag in FURNITURE and not inner_header)
-        self.furniture = marked or bool(parent and parent.furniture)
-        self.layout = self.text = 0
+        # Inside the article an id is often made from a heading, so only a whole one counts.
+        called = NAMED.search(names) or (NAMED.fullmatch if self.article else NAMED.search)(anchor)
+        self.named = tag == "form" or (tag not in ARTICLE and tag not in ("html", "body") and bool(called))
+        comments = self.named and bool(COMMENTS.search(f"{names} {anchor}"))
+        marked = tag in RAW or comments or (tag in FURNITURE and not inner_header)
+        self.dropped = marked or bool(parent and parent.dropped)
+        self.furniture = self.holds_main = False
+        self.size = self.layout = self.text = 0
+
+    def judge(self, page_size: int) -> None:
+        """Settle whether this is furniture: not by its name if it holds most of the page's text, or its main part."""
+        wraps = 2 * self.size > page_size or self.holds_main
+        self.furniture = self.dropped or (self.named and not wraps) or bool(self.parent and self.parent.furniture)
 
 
 def read_blocks(html: str) -> tuple[list[tuple[str, list[Element]]], list[Element]]:
@@ -91,7 +110,8 @@ def read_blocks(html: str) -> tuple[list[tuple[str, list[Element]]], list[Elemen
     Missing end tags, stray ones and unclosed comments are tolerated.  Every
     element keeps a checksum of its child tags and of its text.
     """
-    stack: list[Element] = [Element("#page", "", None)]
+    stack: list[Element] = [Element("#page", "", "", None)]
+    page = stack[0]
     elements, blocks, text = [], [], []
 
     def flush() -> None:
@@ -100,8 +120,10 @@ def read_blocks(html: str) -> tuple[list[tuple[str, list[Element]]], list[Elemen
         if block:
             blocks.append((block, stack.copy()))
             code = block.encode("utf-8", "replace")
+            size = 0 if stack[-1].dropped else len(block)
             for element in stack:
                 element.text = crc32(code, element.text)
+                element.size += size
 
     at, end = 0, len(html)
     while at < end:
@@ -133,11 +155,15 @@ def read_blocks(html: str) -> tuple[list[tuple[str, list[Element]]], list[Elemen
         stack[-1].layout = crc32(tag.encode(), stack[-1].layout)
         if tag in VOID:
             continue
-        names = ""
+        names = anchor = ""
         if found[3]:
             given = [(a[1].lower(), a[2] or a[3] or a[4] or "") for a in ATTRIBUTE.finditer(found[3])]
-            names = " ".join("cookie" if name == "hidden" else value for name, value in given)
-        element = Element(tag, names, stack[-1])
+            names = " ".join("cookie" if name == "hidden" else value for name, value in given if name != "id")
+            anchor = " ".join(value for name, value in given if name == "id")
+        element = Element(tag, names, anchor, stack[-1])
+        if tag == "main" and not element.dropped:
+            for outer in stack:
+                outer.holds_main = True
         if tag in RAW_TEXT:
             close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else end
@@ -145,6 +171,8 @@ def read_blocks(html: str) -> tuple[list[tuple[str, list[Element]]], list[Elemen
             stack.append(element)
             elements.append(element)
     flush()
+    for element in elements:
+        element.judge(page.size)
     return blocks, elements
 
 

@@ -156,6 +156,28 @@ def test_page_text(spark):
     assert found[3] == "Story 3 & more\na b 3" and found[99] == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'>{}<div class=sidebar>Links</div></div>",
+        "<div class=menu-closed><ul class=menu><li>Home</ul>{}</div>",
+        "<form id=aspnet action=/><input name=q>{}<div class=search>Find</div></form>",
+        "<div class=navigation-wrapper><main>{}</main></div><div>Short</div>",
+    ],
+)
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=text>{}</div>"])
+def test_wrappers_named_like_furniture_keep_the_article(page, around):
+    story = "<h1>Story</h1><p>A long paragraph of the story.</p><section id=related-work><p>Earlier studies.</p></section>"
+    comments = "<div class=comments><p>nice</div>"
+    text = html_text.main_text(page.format(around.format((story if "article" in around else story.replace("related-", "")) + comments)), set())
+    assert text == "Story\nA long paragraph of the story.\nEarlier studies." or text.endswith("studies.\nShort")
+
+
+def test_broken_tags_are_read_once():
+    for broken in ("<a ", '<a "', "<a '", "<", "<!", "<b x='\"", "</", "<!--"):
+        assert html_text.main_text("<p>Text</p>" + broken * 300_000, set()).startswith("Text")
+
+
 def test_copies_of_a_page_keep_their_lists_and_tables(spark):
     page = (
         "<html><body><div class=links><ul><li>Home<li>About</ul></div><div class=story><div class=lead>Lead {0}</div>"
