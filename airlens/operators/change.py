@@ -265,6 +265,26 @@ def snapshot_step(means: DataFrame, key: str = "country_code") -> DataFrame:
     )
 
 
+def last_snapshot_change(means: DataFrame, key: str = "country_code") -> DataFrame:
+    """``check_change``: each key's mean at the latest snapshot minus that at the one before.
+
+    The two snapshots are the latest ones of all keys together.  Computed on the
+    exact means, like :func:`snapshot_step` but positive when the AQI rose; NULL
+    for a key that lacks one of them.
+    """
+    times = means.filter("snapshot_ts IS NOT NULL").select("snapshot_ts").distinct().orderBy(F.desc("snapshot_ts")).limit(2)
+    last = times.select(F.max("snapshot_ts")).scalar()
+    before = times.select(F.when(F.count("snapshot_ts") == 2, F.min("snapshot_ts"))).scalar()
+
+    def at(time: Column, name: str) -> list[Column]:
+        return [F.max(F.when(F.col("snapshot_ts") == time, F.col(c)).cast("decimal(38,0)")).alias(name + c) for c in ("_sum", "n_rows")]
+
+    both = means.groupBy(key).agg(*at(last, "last"), *at(before, "before"))
+    rise = F.col("last_sum") * F.col("beforen_rows") - F.col("before_sum") * F.col("lastn_rows")
+    exact = half_up_hundredths_of_ratio(rise, F.col("lastn_rows") * F.col("beforen_rows"))
+    return both.select(key, hundredths_to_double(exact).alias("check_change"))
+
+
 def mean_improvement(steps: DataFrame, key: str = "country_code") -> DataFrame:
     """Mean of each key's non-NULL steps (NULL with one snapshot)."""
     # Steps have two decimals; integer sums make equal means equal to the last bit.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.operators import change as ops
+from airlens.operators import revisions
 from airlens.plans.readings import load_countries, scored_readings_frame
 from airlens.session import new_run_dir, shared_dir
 from airlens.sources.sinks import read_csv, write_csv
@@ -84,6 +85,27 @@ def snapshot_step(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_aqi_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean AQI per country after each snapshot file that changed it, to tell when a day's figure is final."""
+    return revisions.daily_aqi_revisions(read_history(spark, folder), load_countries(spark, folder))
+
+
+def cross_check_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The day-over-day change of each country beside its change between the last two snapshots.
+
+    Both are positive when the air got worse; ``agrees`` says whether they have
+    the same direction, and is NULL where one is missing.
+    """
+    shared_dir(spark)
+    main = ranked_by_change(spark, folder, "country_name").select("country_name", F.col("improvement").alias("main_change"))
+    check = ops.last_snapshot_change(_snapshot_means(spark, folder).checkpoint())
+    codes = load_countries(spark, folder).select("country_name", "country_code")
+    agrees = F.signum("main_change") == F.signum("check_change")
+    return main.join(codes, "country_name", "left").join(check, "country_code", "left").select(
+        "country_name", "country_code", "main_change", "check_change", agrees.alias("agrees")
+    )
+
+
 def mean_improvement(spark: SparkSession, folder: str) -> DataFrame:
     """Mean step-to-step AQI gain per country code, for every code."""
     return ops.mean_improvement(ops.snapshot_step(_snapshot_means(spark, folder)))

@@ -102,3 +102,45 @@ top AS (SELECT * FROM imp ORDER BY improvement DESC NULLS LAST, country_code LIM
 SELECT k.name AS country_name, t.country_code, t.improvement
 FROM top t LEFT JOIN countries k ON k.alpha_2 = t.country_code
 """
+
+CROSS_CHECK_CHANGE_SQL = f"""
+WITH {SNAPSHOT_MEANS_CTE},
+times AS (SELECT DISTINCT snapshot_ts FROM means WHERE snapshot_ts IS NOT NULL ORDER BY snapshot_ts DESC LIMIT 2),
+pair AS (SELECT max(snapshot_ts) AS last, CASE WHEN count(*) = 2 THEN min(snapshot_ts) END AS before FROM times),
+checked AS (
+  SELECT a.country_code, a.s * b.n_rows - b.s * a.n_rows AS num, a.n_rows * b.n_rows AS den
+  FROM pair JOIN means a ON a.snapshot_ts = pair.last JOIN means b ON b.snapshot_ts = pair.before AND a.country_code = b.country_code
+),
+compared AS (
+  SELECT main.country_name, k.alpha_2 AS country_code, main.improvement AS main_change,
+         (sign(num) * ((200 * abs(num) + den) // (2 * den))) / 100.0 AS check_change
+  FROM ({COUNTRY_CHANGE_SQL}) main JOIN countries k ON k.name = main.country_name LEFT JOIN checked c ON c.country_code = k.alpha_2
+)
+SELECT *, sign(main_change) = sign(check_change) AS agrees FROM compared
+"""
+
+# The state after each file is worked out from all records up to it.
+DAILY_AQI_REVISIONS_SQL = f"""
+WITH {TYPED_CTE}, {VALID_CTE.replace("SELECT id,", "SELECT file_name, id,")},
+files AS (SELECT DISTINCT file_name AS after_file FROM snapshot_records),
+clean AS (
+  SELECT after_file, valid.* FROM files JOIN valid ON valid.file_name <= after_file
+  QUALIFY row_number() OVER (PARTITION BY after_file, sensor_id, date ORDER BY ts DESC NULLS LAST, id DESC) = 1
+),
+{DIM_CTE}, {SCORED_CTE},
+states AS (
+  SELECT country_name, date, after_file AS file_name,
+    ((200 * sum(aqi) + count(aqi)) // nullif(2 * count(aqi), 0)) / 100.0 AS avg_aqi, count(*) AS n_readings, count(aqi) AS n_scored
+  FROM scored WHERE country_name IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+),
+days AS (SELECT DISTINCT country_name, date FROM states),
+grid AS (
+  SELECT d.country_name, d.date, f.after_file AS file_name, s.avg_aqi,
+         coalesce(s.n_readings, 0) AS n_readings, coalesce(s.n_scored, 0) AS n_scored
+  FROM days d CROSS JOIN files f
+  LEFT JOIN states s ON s.country_name = d.country_name AND s.date = d.date AND s.file_name = f.after_file
+)
+SELECT * FROM grid
+WINDOW w AS (PARTITION BY country_name, date ORDER BY file_name)
+QUALIFY avg_aqi IS DISTINCT FROM lag(avg_aqi) OVER w OR n_readings <> lag(n_readings, 1, 0) OVER w OR n_scored <> lag(n_scored, 1, 0) OVER w
+"""
