@@ -67,6 +67,7 @@ def merge_landed_records(spark: SparkSession, folder: str, out_dir: str | None =
     store = RecordStore(spark, f"{path}/store")
     if store.is_new():
         store.add_history(read_history(spark, folder))
-    parsed = parse_with_flag(read_landed(spark, folder))
-    store.merge(parsed.filter("accepted").select(*HISTORY_COLUMNS, "seq"))
+    # Stored first, so that the text is parsed only once.
+    accepted, _ = parse_landed_to(spark, read_landed(spark, folder), new_run_dir(spark, "landed"))
+    store.merge(accepted)
     return store.records()
