@@ -91,8 +91,7 @@ def remove_passages(docs: DataFrame, width: int = WIDTH, text: str = "text") ->
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "kept", "n_removed"])
 
     found = repeated_windows(docs.select(docs[text].alias("text"), F.lit(0).alias("doc")), windows, solve)
-    changed = found.select("key", "text", "found").mapInArrow(cut, f"key {KEY}, kept string, n_removed long")
-    return changed.dropDuplicates(["key"])
+    return found.select("key", "text", "found").mapInArrow(cut, f"key {KEY}, kept string, n_removed long")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,8 @@ from airlens.session import new_run_dir
 BLOCK_SEGMENTS = 5_000
 # Bytes of segments that are solved together.
 BLOCK_BYTES = 100_000
+# Spark's setting that deletes shuffle files at the end of a query.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass
@@ -224,34 +226,49 @@ def solve_windows(segments: DataFrame, windows: Windows) -> DataFrame:
     return each.join(often, ["wa", "wb"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(one)).alias("found"))
 
 
+def settled(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in the shared folder, read back.
+
+    The shuffle files behind it are deleted as soon as it is written, so the
+    steps of a job do not add up on the executors' disks.
+    """
+    spark = df.sparkSession
+    folder = new_run_dir(spark, job)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def repeated_windows(docs: DataFrame, windows: Windows, solve: Solver) -> DataFrame:
     """The texts with repeats: ``key``, ``doc``, ``text`` and ``found``.
 
     ``found`` holds runs ``[start, end)`` of windows, by first unit, that occur
     twice or more in ``docs`` (``text``, ``doc``), each with the smallest
-    ``doc`` that holds them.  Texts without any are left out.
+    ``doc`` that holds them.  Texts without any are left out, and rows of equal
+    ``text`` and ``doc`` are returned once.
     """
-    spark = docs.sparkSession
     keyed = docs.select(F.col("doc").cast("long").alias("doc"), "text", text_key().alias("key"))
-    hits = recurring_anchors(keyed, windows)
+    hits = settled(recurring_anchors(keyed, windows), "recurring_anchors")
     near = keyed.join(hits, F.col("key.a") == F.col("a")).select("key", "doc", "text", "hits", "hot")
     # Similar texts share their least anchor; side by side, their segments merge early.
     near = near.withColumn("least", F.array_min("hits")).hint("rebalance", "least").drop("least")
-    near = near.withColumn("row", F.monotonically_increasing_id())
-    folder = new_run_dir(spark, "similar_texts")
-    near.write.parquet(folder)
-    near = spark.read.schema(near.schema).parquet(folder)
+    near = settled(near.withColumn("row", F.monotonically_increasing_id()), "similar_texts")
 
     distinct = cut_segments(near, windows, content=True).groupBy("a", "b", "content").agg(
         F.min("anchor").alias("anchor"), F.max("hot").alias("hot"), F.count("*").alias("copies"), F.min("doc").alias("doc")
     )
-    target = new_run_dir(spark, "segments")
-    distinct.write.parquet(target)
-    distinct = spark.read.schema(distinct.schema).parquet(target)
+    distinct = settled(distinct, "segments")
     found = solve_blocks(distinct.filter(~F.col("hot")), solve).unionByName(solve_windows(distinct.filter("hot"), windows))
+    found = settled(found, "common_windows")
     moved = F.transform(
         "found", lambda f: F.struct((f.start + F.col("start")).alias("start"), (f.end + F.col("start")).alias("end"), f.doc.alias("doc"))
     )
     back = cut_segments(near, windows, content=False).join(found, ["a", "b"]).select("row", moved.alias("found"))
-    back = back.groupBy("row").agg(F.flatten(F.collect_list("found")).alias("found"))
+    once = near.groupBy("key", "doc").agg(F.min("row").alias("row"))
+    back = back.groupBy("row").agg(F.flatten(F.collect_list("found")).alias("found")).join(once.select("row"), "row", "left_semi")
+    back = settled(back, "found_by_text")
     return near.select("row", "key", "doc", "text").join(back, "row").drop("row")
