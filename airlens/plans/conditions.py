@@ -1,10 +1,11 @@
-"""Jobs that set readings against their surroundings: humidity, the last 24 hours, neighbouring sensors."""
+"""Jobs that set readings against their surroundings: humidity, the days before, neighbouring sensors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import conditions as ops
+from airlens.operators import forecast
 from airlens.operators.readings import pivot_measurements
 from airlens.plans.readings import clean_readings_frame
 from airlens.sources.tables import read_history
@@ -23,3 +24,8 @@ def running_day_aqi(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Typical distance of each sensor from the others at its location, to find faulty ones."""
     return ops.sensor_agreement(clean_readings_frame(spark, folder))
+
+
+def forecast_pm25(spark: SparkSession, folder: str) -> DataFrame:
+    """PM2.5 that each sensor can expect tomorrow, with the forecasts of the last seven days to judge it by."""
+    return forecast.forecast_pm25(clean_readings_frame(spark, folder))
