@@ -28,6 +28,8 @@ BUCKET = "bucket"
 # Folders of a store.  A store keeps the number it was made with; aim at about a
 # gigabyte a folder.
 BUCKETS = 64
+# Tasks that may share the work on one folder.
+PARTS = 8
 
 STORE_SCHEMA = T.StructType(
     [
@@ -40,15 +42,18 @@ STORE_SCHEMA = T.StructType(
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("seq", T.LongType())])
 
 
-def collapse(rows: DataFrame) -> DataFrame:
-    """One row per id from store rows: the earliest copy, and the copies of all."""
+def collapse(rows: DataFrame, place: tuple[str, ...] = ()) -> DataFrame:
+    """One row per id from store rows: the earliest copy, and the copies of all.
+
+    Columns of ``place`` depend on the id alone and stay.
+    """
     fields = [c for c in RECORD_COLUMNS if c != "id"]
     earliest = F.min_by(F.struct(*fields, "first_file"), F.col("first_file"))
     return (
-        rows.groupBy("id")
+        rows.groupBy(*place, "id")
         .agg(earliest.alias("_first"), F.sum("copies").alias("copies"))
-        .select("id", *[F.col(f"_first.{c}").alias(c) for c in fields], "_first.first_file", "copies")
-        .select(*STORE_COLUMNS)
+        .select("id", *[F.col(f"_first.{c}").alias(c) for c in fields], "_first.first_file", "copies", *place)
+        .select(*STORE_COLUMNS, *place)
     )
 
 
@@ -62,7 +67,7 @@ class RecordStore:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark, self.path, self.buckets = spark, path, buckets
-        self.log = ChangeLog(spark, f"{path}/records", STORE_SCHEMA, ["id", BUCKET], (BUCKET,))
+        self.log = ChangeLog(spark, f"{path}/records", STORE_SCHEMA, ["id", BUCKET], (BUCKET,), wide=True)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")
@@ -70,8 +75,11 @@ class RecordStore:
     def _last_merge(self) -> int:
         return read_log(self.spark, f"{self.path}/merges", T.StructType()).agg(F.max(BATCH)).first()[0] or 0
 
-    def _write(self, changed: DataFrame, ledger: DataFrame, number: int) -> None:
-        self.log.write(changed.withColumn(BUCKET, self._bucket()), number)
+    def _write(self, rows: DataFrame, ledger: DataFrame, number: int) -> None:
+        # One shuffle brings the copies of an id together and the rows of a folder into few tasks.
+        part = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(PARTS)).cast("int")
+        placed = rows.withColumn(BUCKET, self._bucket()).withColumn("_part", part).repartition(BUCKET, "_part")
+        self.log.write(collapse(placed, (BUCKET, "_part")).drop("_part"), number, gathered=True)
         write_changes(ledger, f"{self.path}/ledger", number)
         write_changes(self.spark.range(1), f"{self.path}/merges", number)
 
@@ -82,7 +90,7 @@ class RecordStore:
         """Start a new store from history records; every row counts as a copy."""
         if not self.is_new():
             raise ValueError(f"The store in {self.path} is not new")
-        self._write(collapse(single_copies(history)), self.spark.createDataFrame([], LEDGER_SCHEMA), 1)
+        self._write(single_copies(history), self.spark.createDataFrame([], LEDGER_SCHEMA), 1)
 
     def merge(self, landed: DataFrame) -> None:
         """Upsert accepted landed records: record columns, ``file_name`` and ``seq``.
@@ -99,8 +107,11 @@ class RecordStore:
             return
         known = self.log.latest(last, among=new.select(BUCKET).distinct())
         ids = new.select(F.col("id").alias("_id")).distinct()
-        known = known.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi").select(*STORE_COLUMNS)
-        self._write(collapse(known.unionByName(single_copies(new))), new.select(*LEDGER_COLUMNS), last + 1)
+        same = F.col("id").eqNullSafe(F.col("_id"))
+        # Usually few ids are known; found first, they spare the store's rows a shuffle.
+        ids = written_once(known.select("id").join(ids, same, "left_semi").select(F.col("id").alias("_id")), "known_ids")
+        known = known.join(ids, same, "left_semi").select(*STORE_COLUMNS)
+        self._write(known.unionByName(single_copies(new)), new.select(*LEDGER_COLUMNS), last + 1)
 
     def records(self) -> DataFrame:
         """Every record id once, after the last complete merge."""
