@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airlens.llm import bpe, html_text, nearest, packing, phrases, quality, repeats, sharding, similar, stages, substrings, token_counts
 from airlens.llm.repeats import text_key
+from airlens.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -255,3 +256,13 @@ def test_stages_keep_columns_and_clean_texts(docs):
     cut = stages.cut_repeated_passages(one)
     assert one.columns == cut.columns == docs.columns
     assert cut.count() == one.count() > 0
+
+
+def test_string_removal_deletes_tables_that_no_step_reads(spark):
+    text = "the same long sentence stands in two different documents of this table"
+    docs = spark.createDataFrame([(1, text + " once"), (2, "again " + text)], "doc_id long, text string")
+    folder = f"{shared_dir(spark).removeprefix('file:')}/airlens"
+    changed = substrings.remove_strings(docs)
+    assert {r["doc_id"]: r["n_removed"] for r in changed.collect()} == {2: len(text)}
+    for step in ("recurring_anchors", "segments", "common_windows"):
+        assert not os.path.isdir(f"{folder}/{step}") or not os.listdir(f"{folder}/{step}")
