@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlens.plans import io
+from airlens.sources import sinks
 from airlens.sources.schema import HISTORY_COLUMNS
 from airlens.sources.tables import read_history
 from airlens.streaming.ingest import ingest_snapshots
@@ -202,3 +203,12 @@ def test_two_objects_on_one_line_are_quarantined(spark):
     accepted, quarantine = io.parse_landed_to(spark, lines, f"{out}/run")
     assert sorted(r["id"] for r in accepted.collect()) == [3, 4, 5, 7]
     assert sorted(r["seq"] for r in quarantine.collect()) == [1, 5, 7]
+
+
+def test_json_archive_is_compressed(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "named_struct('country', 'BG', 'indoor', 0) AS location")
+    path = sinks.write_json(rows, f"{tmp_path}/archive")
+    parts = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert parts and all(name.endswith(".json.gz") for name in parts)
+    assert sinks.read_json(spark, path, rows.schema).exceptAll(rows).isEmpty()
+    assert sinks.read_json(spark, path, rows.schema).count() == 1000
