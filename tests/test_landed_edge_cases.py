@@ -78,3 +78,16 @@ def test_csv_keeps_text_as_it_is(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     path = write_csv(frame, tempfile.mkdtemp(prefix="csv-") + "/table")
     assert [r["t"] for r in read_csv(spark, path, frame.schema).orderBy("i").collect()] == texts
+
+
+def test_values_of_any_depth_and_width_end_once(spark):
+    deep = '{"id": 1, "more": ' + "[" * 20 + "]" * 20 + "}"
+    wide = '{"id": 1, "more": [' + "{}," * 50_000 + "{}]}"
+    lines = [deep, deep + deep, wide, wide + wide, '{"id": 1}{"id": 2}', '{"id": 1, "timestamp": "}{"}']
+    assert accepted(spark, lines) == [True, False, True, False, False, True]
+
+
+def test_accepted_lines_are_parsed_once(spark):
+    rows = spark.createDataFrame([("f", 1, '{"id": 1}')], "file_name string, seq int, line string")
+    records = parse_with_flag(rows).filter("accepted").select("id", "timestamp")
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
