@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlens.sources.changelog import BATCH, ChangeLog, read_log, write_changes
+from airlens.sources.changelog import BATCH, REPLACES, ChangeLog, read_log, write_changes
 from airlens.sources.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from airlens.sources.tables import written_once
 
@@ -45,15 +45,17 @@ LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.Stru
 def collapse(rows: DataFrame, place: tuple[str, ...] = ()) -> DataFrame:
     """One row per id from store rows: the earliest copy, and the copies of all.
 
-    Columns of ``place`` depend on the id alone and stay.
+    Columns of ``place`` depend on the id alone and stay.  Where rows are marked
+    with ``REPLACES``, an id is marked if one of its rows is.
     """
+    marks = [REPLACES] if REPLACES in rows.columns else []
     fields = [c for c in RECORD_COLUMNS if c != "id"]
     earliest = F.min_by(F.struct(*fields, "first_file"), F.col("first_file"))
     return (
         rows.groupBy(*place, "id")
-        .agg(earliest.alias("_first"), F.sum("copies").alias("copies"))
-        .select("id", *[F.col(f"_first.{c}").alias(c) for c in fields], "_first.first_file", "copies", *place)
-        .select(*STORE_COLUMNS, *place)
+        .agg(earliest.alias("_first"), F.sum("copies").alias("copies"), *[F.bool_or(c).alias(c) for c in marks])
+        .select("id", *[F.col(f"_first.{c}").alias(c) for c in fields], "_first.first_file", "copies", *place, *marks)
+        .select(*STORE_COLUMNS, *place, *marks)
     )
 
 
@@ -103,15 +105,18 @@ class RecordStore:
         ledger = read_log(self.spark, f"{self.path}/ledger", LEDGER_SCHEMA).filter(F.col(BATCH) <= last)
         new = landed.join(ledger, LEDGER_COLUMNS, "left_anti").dropDuplicates(LEDGER_COLUMNS)
         new = written_once(new.withColumn(BUCKET, self._bucket()), "new_records")
-        if new.isEmpty():
+        # One number per folder at most; as a list it lets Spark skip the other folders.
+        folders = [row[BUCKET] for row in new.select(BUCKET).distinct().collect()]
+        if not folders:
             return
-        known = self.log.latest(last, among=new.select(BUCKET).distinct())
+        known = self.log.latest(last, among=F.col(BUCKET).isin(folders))
         ids = new.select(F.col("id").alias("_id")).distinct()
         same = F.col("id").eqNullSafe(F.col("_id"))
         # Usually few ids are known; found first, they spare the store's rows a shuffle.
         ids = written_once(known.select("id").join(ids, same, "left_semi").select(F.col("id").alias("_id")), "known_ids")
         known = known.join(ids, same, "left_semi").select(*STORE_COLUMNS)
-        self._write(known.unionByName(single_copies(new)), new.select(*LEDGER_COLUMNS), last + 1)
+        rows = known.withColumn(REPLACES, F.lit(True)).unionByName(single_copies(new).withColumn(REPLACES, F.lit(False)))
+        self._write(rows, new.select(*LEDGER_COLUMNS), last + 1)
 
     def records(self) -> DataFrame:
         """Every record id once, after the last complete merge."""

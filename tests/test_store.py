@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import tempfile
 
 import pytest
@@ -81,3 +82,28 @@ def test_a_merge_and_a_read_shuffle_only_ids_of_stored_records(spark):
     assert rows_of(table) == {i: ("f1", 1) for i in range(50)} | {3: ("f1", 2), 60: ("f2", 1)}
     replaced = [n for n in table.inputFiles() if "/replaced_keys/" in n]
     assert spark.read.parquet(*replaced).select("_key.id").collect() == [(3,)]
+
+
+def test_a_merge_scans_only_the_folders_of_its_ids_and_a_read_scans_the_store_once(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, job, plain=store.written_once):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return plain(df, job)
+
+    monkeypatch.setattr(store, "written_once", noted)
+    monkeypatch.setattr(changelog, "written_once", noted)
+    records = store.RecordStore(spark, tempfile.mkdtemp(prefix="store-") + "/store", buckets=16)
+    records.add_history(spark.createDataFrame([record(i, "f1") for i in [None, *range(50)]], HISTORY_SCHEMA))
+    records.merge(spark.createDataFrame([(*record(7, "f2"), 1), (*record(7, "f0"), 2)], LANDED))
+    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ (=|IN) ", plans["known_ids"])
+    assert rows_of(records.records()) == {i: ("f1", 1) for i in [None, *range(50)]} | {7: ("f0", 3)}
+    # The replaced ids come from the changes alone.
+    assert plans["replaced_keys"].count("FileScan") == 1
+
+
+def test_changes_without_a_mark_may_replace_rows(spark):
+    log = changelog.ChangeLog(spark, tempfile.mkdtemp(prefix="log-") + "/table", T.StructType.fromDDL("k long, v long"), ["k"], wide=True)
+    log.write(spark.createDataFrame([(None, 1), (1, 1), (2, 1)], "k long, v long"), 1)
+    log.write(spark.createDataFrame([(None, 2), (2, 2), (3, 2)], "k long, v long"), 2)
+    assert {tuple(r) for r in log.latest().collect()} == {(None, 2), (1, 1), (2, 2), (3, 2)}
