@@ -1,6 +1,7 @@
 """Plan shape: built-in operators only, pruned scans, one shuffle, broadcast dimension."""
 
 import re
+import tempfile
 
 from airlens.operators import readings
 from airlens.plans import readings as jobs
@@ -48,3 +49,40 @@ def test_location_streaks_shuffle_three_times(spark, sf_dir):
     plan = _plan(location_streak_of(read_table(spark, sf_dir, "snapshot_records")))
     assert plan.count("Exchange hashpartitioning") == 3
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def _relations(df):
+    """Columns of every relation that a plan reads, subqueries included."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    subqueries = plan.subqueriesAll()
+    leaves = [p.collectLeaves() for p in (plan, *(subqueries.apply(i) for i in range(subqueries.size())))]
+    return [re.findall(r"(\w+)#", found.apply(i).output().mkString(",")) for found in leaves for i in range(found.size())]
+
+
+def test_streak_report_finds_the_longest_streaks_once(spark, small_dir, monkeypatch):
+    from airlens.plans import runs
+
+    read = {}
+
+    def noted(df, path, plain=runs.write_csv):
+        read[path.rsplit("/", 1)[1]] = _relations(df)
+        return plain(df, path)
+
+    monkeypatch.setattr(runs, "write_csv", noted)
+    out = tempfile.mkdtemp(prefix="streaks-") + "/run"
+    runs.streak_report(spark, small_dir, out)
+    longest = ["sensor_id", "max_streak"]
+    assert read["histogram"] and all(columns == longest for columns in read["histogram"])
+    assert sorted(read["record_locations"]) == sorted([longest, runs.STREAK_COLUMNS])
+    kept = runs.read_csv(spark, f"{out}/record_locations", "sensor_id BIGINT, date DATE, latitude DOUBLE, longitude DOUBLE")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, runs.record_streak_locations(spark, small_dir).collect()))
+
+
+def test_record_locations_are_the_same_from_the_longest_streaks(spark):
+    from airlens.operators import runs
+
+    for rows in ([], [(None, None), (1, 0)], [(None, 3), (None, 3), (1, 3), (1, 2), (2, 0)], [(1, 0), (2, 0), (2, 0)]):
+        streaks = spark.createDataFrame(rows, "sensor_id long, streak long")
+        plain = runs.record_streak_locations(streaks).collect()
+        given = runs.record_streak_locations(streaks, runs.max_streak(streaks, ["sensor_id"])).collect()
+        assert sorted(map(str, given)) == sorted(map(str, plain))
